@@ -104,35 +104,35 @@ def compact(spark: SparkSession, name: str, partition_column: str, target_bytes:
     size into as few files as its size needs.  The rewrite is staged first
     and swapped in with a dynamic partition overwrite; rows do not change.
     Returns per partition: files_before, files_after, rows."""
-    before = partition_files(spark, name, partition_column).withColumnRenamed("files", "files_before")
-    small = (file_rows(spark.table(name), partition_column).filter(F.col("bytes") < target_bytes)
-             .groupBy("_p").agg(F.count(F.lit(1)).alias("small")))
-    plan = before.join(small, "_p", "left").fillna(0, ["small"])
+    per_file = file_rows(spark.table(name), partition_column)
     # One row per partition: bounded by the table's partition count.
-    todo = [(r["_p"], r["files_before"], r["bytes"]) for r in plan.filter(F.col("small") >= 2).collect()]
+    plan = (per_file.groupBy("_p")
+            .agg(F.count(F.lit(1)).alias("files_before"), F.sum("bytes").alias("bytes"),
+                 F.sum("rows").alias("rows"), F.count_if(F.col("bytes") < target_bytes).alias("small"))
+            .collect())
+    todo = {r["_p"]: max(1, min(r["files_before"] - 1, math.ceil(r["bytes"] / target_bytes)))
+            for r in plan if r["small"] >= 2}
     if todo:
-        targets = {p: max(1, min(n - 1, math.ceil(b / target_bytes))) for p, n, b in todo}
-        days = list(targets)
+        days = list(todo)
         cond = F.col(partition_column).isin([d for d in days if d is not None])
         if None in days:
             cond = cond | F.col(partition_column).isNull()
         rows = spark.table(name).filter(cond)
-        k = F.lit(1)
-        for p, n in targets.items():
-            if n > 1:
+        k = F.lit(todo.get(None, 1))
+        for p, n in todo.items():
+            if p is not None and n > 1:
                 k = F.when(F.col(partition_column) == F.lit(p), F.lit(n)).otherwise(k)
-        data_cols = [c for c in rows.columns]
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), k)
-        parts = max(1, sum(targets.values()))
-        packed = rows.withColumn("_slot", slot).repartition(parts, partition_column, "_slot").drop("_slot")
+        slot = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), k)
+        packed = (rows.withColumn("_slot", slot)
+                  .repartition(max(1, sum(todo.values())), partition_column, "_slot").drop("_slot"))
         staged, path = sinks.stage(packed, "compact")
         sinks.overwrite_partitions(staged, name)
         sinks.remove_own(spark, path)
         spark.catalog.refreshTable(name)
-    after = partition_files(spark, name, partition_column).select("_p", F.col("files").alias("files_after"))
-    return before.join(after, "_p", "left").select(
-        F.col("_p").cast("string").alias("partition_value"), F.col("files_before").cast("long"),
-        F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"), F.col("rows").cast("long"))
+    after = {r["_p"]: r["files"] for r in partition_files(spark, name, partition_column).collect()}
+    out = [(None if r["_p"] is None else str(r["_p"]), int(r["files_before"]), int(after.get(r["_p"], 0)),
+            int(r["rows"])) for r in plan]
+    return spark.createDataFrame(out, "partition_value string, files_before bigint, files_after bigint, rows bigint")
 
 
 def analyze_table(spark: SparkSession, name: str, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
