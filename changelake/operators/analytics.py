@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.functions.scalars import day_bucket, is_json_object, payload_text
-from changelake.sources.messages import MESSAGE_ID
 
 STATS_COLUMNS = ["date", "status", "order_count", "total_revenue", "avg_order_value", "unique_customers"]
 MONEY = T.DecimalType(10, 2)
@@ -162,7 +161,3 @@ def message_accounting(classified: DataFrame) -> DataFrame:
                  F.count_if(k == "tombstone").alias("tombstones"),
                  F.count_if(k == "dead_letter").alias("dead_letters"),
                  F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset")))
-
-
-def distinct_ids(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(MESSAGE_ID)

@@ -110,7 +110,8 @@ def decode_changes(
     extra = [c for c in MESSAGE_ID if c not in keep]
     rows = change_rows(decode_envelope(messages, spec), spec, columns, at, keep + extra, with_processed_time)
     if dedupe:
-        rows = rows.dropDuplicates(MESSAGE_ID)
+        # Copies of a message decode to identical rows (see distinct_messages).
+        rows = rows.distinct()
     return rows.drop(*extra)
 
 

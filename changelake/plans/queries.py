@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from changelake.functions.scalars import decode_decimal, parse_payload
 from changelake.operators import analytics, cdc, monitoring, quality, state
 from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, load, messages
-from changelake.sources.messages import MESSAGE_ID, distinct_messages, route_topics, snapshot_events
+from changelake.sources.messages import distinct_messages, route_topics, snapshot_events
 from changelake.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, topic_for
 
 # Columns of the orders change log.
@@ -47,7 +47,7 @@ def decode_decimal_amounts(spark: SparkSession, folder: str) -> DataFrame:
     p = msgs.select("topic", "partition", "offset", parse_payload("value", schema).alias("p"))
     texts = (p.select("topic", "partition", "offset", F.col("p.after.total_amount").alias("amount_text"))
              .filter(F.col("amount_text").isNotNull())
-             .dropDuplicates(MESSAGE_ID))
+             .distinct())
     return texts.select("partition", "offset", "amount_text", decode_decimal("amount_text").alias("amount"))
 
 
@@ -55,8 +55,7 @@ def decode_order_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each orders message value parsed into before, after, op and ts_ms."""
     msgs = messages(spark, folder, topic=ORDERS_TOPIC).filter(F.col("value").isNotNull())
     e = cdc.decode_envelope(msgs, ORDERS)
-    return e.select("topic", "partition", "offset", *cdc.envelope_columns(ORDERS)) \
-            .dropDuplicates(MESSAGE_ID).drop("topic")
+    return e.select("topic", "partition", "offset", *cdc.envelope_columns(ORDERS)).distinct().drop("topic")
 
 
 def customer_changes(spark: SparkSession, folder: str) -> DataFrame:

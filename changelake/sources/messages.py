@@ -133,9 +133,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: rows equal in (topic, partition, offset) are
-    copies of one delivery.  Batch only; streams dedupe per micro-batch."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    """One row per message.  An offset identifies one record of a topic
+    partition, so rows equal in (topic, partition, offset) are verbatim
+    copies and a plain ``distinct`` removes them.  Unlike
+    ``dropDuplicates(subset)``, whose ``first()`` buffers over text force a
+    sort-based aggregate, this plans as a hash aggregate."""
+    return messages.distinct()
 
 
 def route_topics(messages: DataFrame, prefix: str, include: Iterable[str]) -> DataFrame:

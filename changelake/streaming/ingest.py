@@ -139,7 +139,7 @@ def ingest_with_dead_letters(spark: SparkSession, source: str, target: str, quar
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        msgs = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
+        msgs = batch.distinct().persist()
         try:
             append_new_rows(with_order_day(batch_changes(msgs, spec)), target)
             append_new_rows(cdc.dead_letters(msgs, spec), quarantine)
