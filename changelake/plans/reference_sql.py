@@ -27,6 +27,34 @@ REFERENCE_FILES = {
     "captured_events": "key_mentions.sql",
 }
 
+# Statements over ``change_rows``, the decoded orders change log (order_change_rows.sql).
+CHANGE_ROW_FILES = {
+    "change_log_daily_stats": "change_log_daily_stats.sql",
+    "refresh_daily_stats": "change_log_daily_stats.sql",
+    "stream_daily_stats": "change_log_daily_stats.sql",
+    "refresh_changed_days": "change_log_daily_stats.sql",
+    "latest_state": "live_orders.sql",
+    "stream_latest_state": "live_orders.sql",
+    "state_as_of": "orders_as_of.sql",
+    "current_state_daily_stats": "live_orders_daily_stats.sql",
+    "late_arrivals": "late_rows_by_arrival.sql",
+    "audit_orders": "change_log_quality_report.sql",
+    "dead_letters": "order_dead_letters.sql",
+    "message_accounting": "order_partition_accounting.sql",
+}
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
 
 def reference_sql() -> dict[str, str]:
-    return {name: (SQL_DIR / f).read_text() for name, f in REFERENCE_FILES.items()}
+    out = {name: (SQL_DIR / f).read_text() for name, f in REFERENCE_FILES.items()}
+    rows = _strip_comments((SQL_DIR / "order_change_rows.sql").read_text())
+    for name, f in CHANGE_ROW_FILES.items():
+        body = _strip_comments((SQL_DIR / f).read_text()).strip()
+        if body[:4].upper() == "WITH":
+            out[name] = f"WITH change_rows AS (\n{rows}\n),\n{body[4:].lstrip()}"
+        else:
+            out[name] = f"WITH change_rows AS (\n{rows}\n)\n{body}"
+    return out

@@ -34,3 +34,26 @@ def test_every_reference_has_a_query():
 def test_query_matches_reference(spark, name, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(QUERIES[name](spark, path), reference_sql()[name], path)
+
+
+CHANGE_ROW_QUERIES = {
+    "change_log_daily_stats": q.change_log_daily_stats,
+    "latest_state": q.latest_orders,
+    "state_as_of": q.orders_as_of,
+    "current_state_daily_stats": q.current_state_daily_stats,
+    "late_arrivals": q.late_order_arrivals,
+    "dead_letters": q.order_dead_letters,
+    "message_accounting": q.order_message_accounting,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CHANGE_ROW_QUERIES))
+def test_change_row_query_matches_reference(spark, name, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(CHANGE_ROW_QUERIES[name](spark, path), reference_sql()[name], path)
+
+
+def test_audit_orders_matches_reference(spark, sf001):
+    from changelake.plans import workflows
+    assert_same(workflows.audit_orders(spark, sf001), reference_sql()["audit_orders"], sf001)
