@@ -123,10 +123,10 @@ def compact(spark: SparkSession, name: str, partition_column: str, target_bytes:
             if p is not None and n > 1:
                 k = F.when(F.col(partition_column) == F.lit(p), F.lit(n)).otherwise(k)
         slot = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), k)
-        packed = (rows.withColumn("_slot", slot)
-                  .repartition(max(1, sum(todo.values())), partition_column, "_slot").drop("_slot"))
-        staged, path = sinks.stage(packed, "compact")
-        sinks.overwrite_partitions(staged, name)
+        staged, path = sinks.stage(rows.withColumn("_slot", slot), "compact")
+        # keep the planned files per partition: no rebalancing of the packed layout
+        sinks.overwrite_partitions(staged.repartition(max(1, sum(todo.values())), partition_column, "_slot")
+                                   .drop("_slot"), name, cluster=False)
         sinks.remove_own(spark, path)
         spark.catalog.refreshTable(name)
     after = {r["_p"]: r["files"] for r in partition_files(spark, name, partition_column).collect()}

@@ -38,17 +38,14 @@ class IngestCounts:
     records_written: int
 
 
-def _observed_rows(messages: DataFrame, spec: TableSpec, at, extra_spec: TableSpec | None = None):
-    """Distinct messages decoded as flat rows, with an observation that
-    counts messages read and records valid while the write runs (one pass)."""
-    obs = Observation("ingest")
-    msgs = distinct_messages(messages)
-    s = extra_spec or spec
-    r = msgs.withColumn("_r", F.from_json(F.make_valid_utf8(F.col("value").cast("string")), s.flat_schema()))
-    r = r.observe(obs, F.count(F.lit(1)).alias("messages_read"),
-                  F.count_if(F.col("_r").isNotNull() & F.col("_r")[s.key].isNotNull()).alias("records_valid"))
-    rows = cdc.decode_flat(r.drop("_r"), s, at)
-    return rows, obs
+def _observed_rows(messages: DataFrame, spec: TableSpec, at):
+    """Distinct messages decoded as flat rows, with observations that count
+    messages read and records valid while the write runs: one pass, one
+    parse of each payload."""
+    read, valid = Observation("messages_read"), Observation("records_valid")
+    msgs = distinct_messages(messages).observe(read, F.count(F.lit(1)).alias("n"))
+    rows = cdc.decode_flat(msgs, spec, at).observe(valid, F.count(F.lit(1)).alias("n"))
+    return rows, (read, valid)
 
 
 def reload_table(spark: SparkSession, source: str, topic: str, target: str, location: str,
@@ -62,11 +59,10 @@ def reload_table(spark: SparkSession, source: str, topic: str, target: str, loca
         log.info("no messages on %s; %s left untouched", topic, target)
         return None
     sinks.ensure_table(spark, target, FLAT_ROW_SCHEMA, location)
-    rows, obs = _observed_rows(messages, spec, at)
+    rows, (read, valid) = _observed_rows(messages, spec, at)
     sinks.replace_table(rows, target)
-    m = obs.get
     written = spark.table(target).count()
-    counts = IngestCounts(int(m["messages_read"]), int(m["records_valid"]), int(written))
+    counts = IngestCounts(int(read.get["n"]), int(valid.get["n"]), int(written))
     log.info("reload %s: %s", target, counts)
     return counts
 
@@ -137,7 +133,7 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, target: str, location
     the rows not yet in the day-partitioned change-log table."""
     ingest.ensure_change_log(spark, target, location, spec)
     rows = ingest.with_order_day(cdc.decode_changes(messages, spec, ingest.CHANGE_LOG_COLUMNS, at))
-    ingest.append_new_rows(rows, target)
+    ingest.append_new_rows(rows, target, ingest.CHANGE_LOG_PARTITION)
 
 
 def stats_table_schema() -> T.StructType:

@@ -25,6 +25,8 @@ REFERENCE_FILES = {
     "route_topics": "routed_messages.sql",
     "heavy_keys": "top_message_keys.sql",
     "captured_events": "key_mentions.sql",
+    "decode_decimal": "base64_amounts.sql",
+    "unknown_fields": "undeclared_fields.sql",
 }
 
 # Statements over ``change_rows``, the decoded orders change log (order_change_rows.sql).
@@ -41,6 +43,8 @@ CHANGE_ROW_FILES = {
     "audit_orders": "change_log_quality_report.sql",
     "dead_letters": "order_dead_letters.sql",
     "message_accounting": "order_partition_accounting.sql",
+    "order_version_history": "order_versions.sql",
+    "status_transitions": "status_transition_counts.sql",
 }
 
 

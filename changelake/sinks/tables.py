@@ -55,25 +55,34 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"] if rows else None
 
 
-def _aligned(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # insertInto matches by position: put columns in table order, nulls for absent ones.
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns])
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
+def _aligned(df: DataFrame, spark: SparkSession, name: str, cluster: bool = True) -> DataFrame:
+    """Columns in table order (insertInto matches by position), nulls for
+    absent ones.  For a partitioned table the rows are first rebalanced on
+    the partition columns: each partition value is written by few tasks
+    (few files), and adaptive execution splits a hot value and coalesces
+    small ones."""
+    out = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in table_columns(spark, name)])
+    parts = partition_columns(spark, name) if cluster else []
+    return out.hint("rebalance", *parts) if parts else out
 
 
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows into their partitions."""
-    spark = df.sparkSession
-    _aligned(df, table_columns(spark, name)).write.insertInto(name)
+    _aligned(df, df.sparkSession, name).write.insertInto(name)
 
 
-def overwrite_partitions(df: DataFrame, name: str) -> None:
+def overwrite_partitions(df: DataFrame, name: str, cluster: bool = True) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        _aligned(df, table_columns(spark, name)).write.insertInto(name, overwrite=True)
+        _aligned(df, spark, name, cluster).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, old)
 
@@ -85,7 +94,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     old = spark.conf.get(key)
     spark.conf.set(key, "static")
     try:
-        _aligned(df, table_columns(spark, name)).write.insertInto(name, overwrite=True)
+        _aligned(df, spark, name).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set(key, old)
 

@@ -52,34 +52,48 @@ def with_order_day(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
     return rows.withColumn(CHANGE_LOG_PARTITION, F.to_date(date_col))
 
 
-def offset_ranges(rows: DataFrame) -> list[tuple[int, int, int]]:
-    """(partition, min offset, max offset) of a batch: one row per topic
-    partition, so the list is bounded by the topic's partition count."""
-    return [(r[0], r[1], r[2]) for r in
-            rows.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()]
+def offset_ranges(rows: DataFrame, day_column: str | None = None) -> tuple[list[tuple[int, int, int]], list]:
+    """(partition, min offset, max offset) of a batch, one per topic
+    partition, and the batch's day partitions: both small lists, bounded by
+    the topic's partition count and by calendar days."""
+    ranges = [(r[0], r[1], r[2]) for r in
+              rows.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()]
+    days = [r[0] for r in rows.select(day_column).distinct().collect()] if day_column else []
+    return ranges, days
 
 
-def not_yet_written(rows: DataFrame, target: str) -> DataFrame:
+def not_yet_written(rows: DataFrame, target: str, day_column: str | None = None) -> DataFrame:
     """Rows whose (partition, offset) is not in the target yet.  The target
-    is filtered to the batch's offset ranges, which Parquet statistics
-    prune to the few files of recent batches."""
+    scan is pruned to the batch's day partitions and offset ranges, so a
+    batch reads only the few files that a replay of it could have written."""
     spark = rows.sparkSession
-    ranges = offset_ranges(rows)
+    ranges, days = offset_ranges(rows, day_column)
     if not ranges:
         return rows
     cond = None
     for p, lo, hi in ranges:
         c = (F.col("partition") == p) & F.col("offset").between(lo, hi)
         cond = c if cond is None else cond | c
-    existing = spark.table(target).filter(cond).select("partition", "offset")
+    existing = spark.table(target)
+    if day_column:
+        in_days = F.col(day_column).isin([d for d in days if d is not None])
+        if None in days:
+            in_days = in_days | F.col(day_column).isNull()
+        existing = existing.filter(in_days)
+    existing = existing.filter(cond).select("partition", "offset")
     return rows.join(existing, ["partition", "offset"], "left_anti")
 
 
-def append_new_rows(rows: DataFrame, target: str) -> None:
-    staged, path = tables.stage(not_yet_written(rows, target), "batch")
-    if not staged.isEmpty():
-        tables.append_table(staged, target)
-    tables.remove_own(rows.sparkSession, path)
+def append_new_rows(rows: DataFrame, target: str, day_column: str | None = None) -> None:
+    """Append the rows not yet in the target.  The batch is cached so the
+    offset ranges and the write decode it once; appending while the same
+    job reads the target is safe because new files are committed only when
+    the job ends."""
+    rows = rows.persist()
+    try:
+        tables.append_table(not_yet_written(rows, target, day_column), target)
+    finally:
+        rows.unpersist()
 
 
 def batch_changes(batch: DataFrame, spec: TableSpec = ORDERS, columns: Sequence[str] = CHANGE_LOG_COLUMNS) -> DataFrame:
@@ -111,7 +125,7 @@ def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        append_new_rows(with_order_day(batch_changes(batch, spec)), target)
+        append_new_rows(with_order_day(batch_changes(batch, spec)), target, CHANGE_LOG_PARTITION)
 
     stream = read_change_stream(spark, source, topic, kafka_servers)
     return run_stream(stream, handle, checkpoint, trigger, wait)
@@ -141,7 +155,7 @@ def ingest_with_dead_letters(spark: SparkSession, source: str, target: str, quar
             return
         msgs = batch.distinct().persist()
         try:
-            append_new_rows(with_order_day(batch_changes(msgs, spec)), target)
+            append_new_rows(with_order_day(batch_changes(msgs, spec)), target, CHANGE_LOG_PARTITION)
             append_new_rows(cdc.dead_letters(msgs, spec), quarantine)
         finally:
             msgs.unpersist()
