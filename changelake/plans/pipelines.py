@@ -163,9 +163,7 @@ def refresh_changed_days(spark: SparkSession, changes: DataFrame, batch: DataFra
     touched = spark.createDataFrame([(d,) for d in days], "d date")
     scoped = changes.join(F.broadcast(touched), F.to_date(changes["order_date"]).eqNullSafe(touched["d"]), "left_semi")
     stats = analytics.daily_order_stats(scoped).withColumn(ingest.STATS_PARTITION, F.to_date("date"))
-    staged, path = sinks.stage(stats, "changed-days")
-    sinks.overwrite_partitions(staged, target)
-    sinks.remove_own(spark, path)
+    sinks.overwrite_partitions(stats, target)
     return days
 
 
@@ -180,20 +178,16 @@ def audit_orders(spark: SparkSession, table: str, at) -> DataFrame:
     return spark.createDataFrame(rows, report.schema)
 
 
-def apply_change_batches(spark: SparkSession, batches: Sequence[DataFrame], state_path: str,
-                         key: str = "order_id") -> DataFrame:
-    """Fold change batches, in order, into a current-state table with
-    delete markers.  Each step writes the new state to its own folder, so
-    lineage stays one step long and a step can be rerun."""
-    cols = state.ORDER_STATE_COLUMNS
-    schema = T.StructType([f for f in ingest.state_schema().fields if f.name != ingest.STATE_BUCKET])
-    current = spark.createDataFrame([], schema)
-    for i, b in enumerate(batches):
-        merged = state.merge_latest(current, b, key, cols)
-        path = f"{state_path.rstrip('/')}/v{i:05d}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
-    return current
+def apply_change_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str, location: str,
+                         key: str = "order_id", buckets: int = 64) -> DataFrame:
+    """Fold change batches, in order, into a current-state table that keeps
+    delete markers.  The table is partitioned by key bucket and each merge
+    rewrites only the buckets its batch touches; replaying a batch changes
+    nothing.  Returns the state with markers (``deleted`` true)."""
+    ingest.ensure_state_table(spark, target, location)
+    for b in batches:
+        ingest.merge_into_state(b, target, key, buckets)
+    return spark.table(target).select(*state.ORDER_STATE_COLUMNS, "deleted")
 
 
 def maintain_table(spark: SparkSession, name: str, at, partition_column: str = ingest.CHANGE_LOG_PARTITION,

@@ -17,12 +17,18 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster it must be set.  A local-mode session without one (a
+    single machine, as in tests) gets a new temporary folder."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="changelake-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 

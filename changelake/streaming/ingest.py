@@ -298,14 +298,11 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
                       .agg(F.sum("rows").cast("long").alias("rows"), F.sum("amount_sum").cast(MONEY).alias("amount_sum"),
                            F.sum("amount_n").cast("long").alias("amount_n"))
                       .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            # null-safe grouping keys: groupBy treats nulls as one group
             staged, spath = tables.stage(merged, "partials")
             tables.overwrite_partitions(staged, partials_name)
             tables.remove_own(spark, spath)
         fresh = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
-        stats, tpath = tables.stage(stats_from_partials(fresh), "stats")
-        tables.overwrite_partitions(stats, target)
-        tables.remove_own(spark, tpath)
+        tables.overwrite_partitions(stats_from_partials(fresh), target)
         tables.remove_own(spark, dpath)
 
     stream = read_change_stream(spark, source, topic_for(ORDERS))
