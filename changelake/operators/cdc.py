@@ -17,7 +17,6 @@ from changelake.functions.scalars import (
     change_key,
     decode_decimal,
     encode_decimal,
-    epoch_millis_of,
     is_json_object,
     parse_amount,
     parse_payload,
@@ -243,6 +242,3 @@ def apply_defaults(messages: DataFrame, spec: TableSpec, at, defaults: dict | No
         out.append(v.alias(c.name))
     return rows.select(*out)
 
-
-def snapshot_ts_ms(at) -> Column:
-    return F.lit(epoch_millis_of(at)).cast("long")

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.scalars import day_bucket
 from changelake.maintenance import tables as maint
 from changelake.operators import analytics, cdc, quality, state
 from changelake.sinks import tables as sinks
-from changelake.sources.messages import MESSAGE_ID, bound_offsets, distinct_messages, read_change_batch
+from changelake.sources.messages import bound_offsets, distinct_messages, read_change_batch
 from changelake.spec import ORDERS, Col, TableSpec
 from changelake.streaming import ingest
 
@@ -79,10 +78,6 @@ def export_parquet(spark: SparkSession, source: str, topic: str, path: str, spec
     return maint.file_inventory(spark, path)
 
 
-def raw_spec(spec: TableSpec = ORDERS) -> TableSpec:
-    return spec
-
-
 def archive_raw(spark: SparkSession, source: str, topic: str, path: str, spec: TableSpec = ORDERS,
                 start: dict | None = None, end: dict | None = None, files: int | None = None) -> int:
     """Land every message of the topic (optionally an offset range) with
@@ -136,10 +131,6 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, target: str, location
     ingest.append_new_rows(rows, target, ingest.CHANGE_LOG_PARTITION)
 
 
-def stats_table_schema() -> T.StructType:
-    return ingest.stats_schema()
-
-
 def refresh_daily_stats(spark: SparkSession, source: str, target: str, location: str,
                         full_replace: bool = False) -> DataFrame:
     """Recompute daily statistics from the change-log table and publish them
@@ -208,13 +199,3 @@ FLAT_WITH_CHANNEL = TableSpec(table="orders", columns=ORDERS.columns + (Col("cha
 def flat_rows_with(messages: DataFrame, spec: TableSpec, at=None) -> DataFrame:
     return cdc.decode_flat(distinct_messages(messages), spec, at)
 
-
-def day_of(col: str):
-    return day_bucket(col)
-
-
-__all__ = [
-    "IngestCounts", "reload_table", "export_parquet", "archive_raw", "archive_raw_incremental", "ingest_batch",
-    "refresh_daily_stats", "refresh_changed_days", "audit_orders", "apply_change_batches", "maintain_table",
-    "MESSAGE_ID",
-]

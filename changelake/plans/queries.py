@@ -261,3 +261,30 @@ def latest_product_stock(spark: SparkSession, folder: str) -> DataFrame:
     return (last.filter(~F.coalesce(F.col("operation") == "d", F.lit(False)))
             .select("product_id", "product_name", "category", "price", "stock_quantity", "updated_at",
                     "event_time", "changes"))
+
+
+ITEM_STATE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal", "created_at",
+                      "operation", "event_time", "partition", "offset"]
+
+
+def latest_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Current order lines from the order-items change topic, deleted lines
+    removed."""
+    return state.latest_state(order_item_changes(spark, folder), "order_item_id", ITEM_STATE_COLUMNS)
+
+
+def order_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders whose total differs from the sum of their live lines'
+    subtotals, or that have no live line.  Both sides are reduced to one
+    row per order before the join, so the join is key-to-key on order_id."""
+    orders = latest_orders(spark, folder).select("order_id", "total_amount")
+    lines = (latest_order_items(spark, folder)
+             .groupBy("order_id")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.sum(F.col("subtotal").cast(T.DecimalType(10, 2))).alias("_s")))
+    joined = orders.join(lines, "order_id", "left")
+    order_amount = F.col("total_amount").cast(T.DecimalType(10, 2))
+    diff = (order_amount - F.col("_s")).cast("double")
+    return (joined.select("order_id", F.col("total_amount"), F.col("_s").cast("double").alias("lines_subtotal"),
+                          F.coalesce("lines", F.lit(0)).alias("lines"), diff.alias("difference"))
+            .filter(F.col("difference").isNull() | (F.col("difference") != 0)))

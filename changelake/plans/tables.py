@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.sources.messages import MESSAGE_SCHEMA
-from changelake.spec import ORDERS, TableSpec, topic_for
+from changelake.spec import ORDERS, topic_for
 
 ORDERS_TOPIC = topic_for(ORDERS)
 FLAT_ORDERS_TOPIC = "shopflat.shop.orders"
@@ -26,6 +26,3 @@ def messages(spark: SparkSession, folder: str, name: str = "change_events", topi
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, name))
     return df.filter(F.col("topic") == topic) if topic else df
 
-
-def topic_of(spec: TableSpec) -> str:
-    return topic_for(spec)

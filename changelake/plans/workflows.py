@@ -10,12 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake.maintenance import tables as maint
 from changelake.operators import analytics
 from changelake.plans import pipelines
-from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, messages, table_path
+from changelake.plans.tables import FLAT_ORDERS_TOPIC, table_path
 from changelake.session import fresh_dir, use_utc
 from changelake.streaming import ingest
 
@@ -121,9 +120,3 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
                                     f"{work}/checkpoint", f"{work}/log", f"{work}/dead")
     return spark.table(dl_name)
 
-
-def messages_of(spark: SparkSession, folder: str):
-    return messages(spark, folder, topic=ORDERS_TOPIC)
-
-
-__all__ = ["F"]
