@@ -161,3 +161,9 @@ def message_accounting(classified: DataFrame) -> DataFrame:
                  F.count_if(k == "tombstone").alias("tombstones"),
                  F.count_if(k == "dead_letter").alias("dead_letters"),
                  F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset")))
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the choice is deterministic
+    (a top-n sort, planned as TakeOrderedAndProject)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -21,6 +21,33 @@ CHECK_NAMES = ["total_records", "null_order_ids", "negative_amounts", "future_da
 INFORMATIONAL = {"total_records"}
 
 
+def total_records(df: DataFrame) -> DataFrame:
+    """Row count (informational, never a warning)."""
+    return df.agg(F.count(F.lit(1)).alias("total_records"))
+
+
+def null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is null."""
+    return df.agg(F.count_if(F.col(key).isNull()).alias("null_keys"))
+
+
+def negative_amounts(df: DataFrame, col: str) -> DataFrame:
+    """Rows with an amount strictly below 0; null and zero pass."""
+    return df.agg(F.count_if(F.col(col) < 0).alias("negative_amounts"))
+
+
+def future_dates(df: DataFrame, col: str, at) -> DataFrame:
+    """Rows dated strictly after ``at``; null passes."""
+    return df.agg(F.count_if(F.col(col) > processing_time(at)).alias("future_dates"))
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number of keys (null counted as one key) seen in more than one row,
+    not the number of surplus rows."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count_if(F.col("n") > 1).alias("duplicate_keys")))
+
+
 def quality_counts(df: DataFrame, key: str, amount: str, date: str, at) -> DataFrame:
     """One row with the five counts (Q1-Q5), from one read of ``df``:
     total rows, null keys, amounts below 0, dates after ``at``, and keys

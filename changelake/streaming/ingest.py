@@ -114,6 +114,31 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return q
 
 
+def skip_if_empty(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch handler so that an empty batch leaves the target
+    untouched, even when the handler overwrites."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            write(batch, batch_id)
+    return handle
+
+
+def stream_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
+                    trigger: dict | None = None, wait: bool = True, key_columns: Sequence[str] = ("partition", "offset"),
+                    day_column: str | None = None) -> StreamingQuery:
+    """Transform each micro-batch and append it to a catalog table.  Rows
+    whose ``key_columns`` are already in the target are skipped, so a
+    replayed batch adds nothing; empty batches write nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(batch)
+        if tuple(key_columns) == ("partition", "offset"):
+            append_new_rows(rows, target, day_column)
+        else:
+            present = batch.sparkSession.table(target).select(*key_columns)
+            tables.append_table(rows.join(present, list(key_columns), "left_anti"), target)
+    return run_stream(stream, skip_if_empty(write), checkpoint, trigger, wait)
+
+
 def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
                   spec: TableSpec = ORDERS, topic: str | None = None, trigger: dict | None = None,
                   kafka_servers: str | None = None, wait: bool = True) -> StreamingQuery:

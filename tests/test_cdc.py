@@ -84,3 +84,32 @@ def test_flat_decoding_rules(spark):
     filled = {r["order_id"]: r for r in cdc.apply_defaults(df, ORDERS, "2026-11-01T00:00:00Z",
                                                            {"status": "pending"}).collect()}
     assert filled[1]["status"] == "pending" and filled[2]["status"] is None
+
+
+def test_single_checks_agree_with_report(spark):
+    rows = changes(spark)
+    assert quality.total_records(rows).collect()[0][0] == 5
+    assert quality.null_keys(rows, "order_id").collect()[0][0] == 0
+    assert quality.negative_amounts(rows, "total_amount").collect()[0][0] == 0
+    assert quality.future_dates(rows, "order_date", "2023-12-31T00:00:00Z").collect()[0][0] == 4
+    assert quality.duplicate_keys(rows, ["order_id"]).collect()[0][0] == 2
+
+
+def test_preview_is_ordered(spark):
+    rows = analytics.preview(changes(spark), 2, ["offset"]).collect()
+    assert [r["offset"] for r in rows] == [0, 1]
+
+
+def test_generic_stream_to_table(spark, sf0001):
+    from changelake.session import fresh_dir
+    from changelake.sinks import tables
+    from changelake.sources.messages import read_change_stream
+    from changelake.streaming import ingest
+    work = fresh_dir(spark, "t-generic")
+    tables.ensure_table(spark, "t_generic_log", ingest.change_log_schema(), f"{work}/t", [ingest.CHANGE_LOG_PARTITION])
+    stream = read_change_stream(spark, f"{sf0001}/change_events.parquet", "shopsrc.shop.orders")
+    for _ in range(2):
+        ingest.stream_to_table(stream, lambda b: ingest.with_order_day(ingest.batch_changes(b)), "t_generic_log",
+                               f"{work}/cp", day_column=ingest.CHANGE_LOG_PARTITION)
+    t = spark.table("t_generic_log")
+    assert t.count() == t.select("partition", "offset").distinct().count() > 0
