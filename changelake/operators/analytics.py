@@ -111,7 +111,8 @@ def heavy_keys(messages: DataFrame, k: int = 10) -> DataFrame:
     counts = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     w = Window.partitionBy("topic").orderBy(F.col("messages").desc())
     ranked = counts.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
-    totals = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    # per-topic totals from the per-key counts: one row per topic, no second scan
+    totals = counts.groupBy("topic").agg(F.sum("messages").alias("_total"))
     return (ranked.join(F.broadcast(totals), "topic")
             .select("topic", "key", "messages", F.col("rank").cast("int").alias("rank"),
                     (F.col("messages") / F.col("_total")).alias("share")))
@@ -131,22 +132,24 @@ def late_arrivals(changes: DataFrame, threshold_seconds: int = 3600) -> DataFram
 def unknown_fields(messages: DataFrame, declared_top: list[str], declared_image: list[str] | None,
                    images: Iterable[str] = ("before", "after")) -> DataFrame:
     """Per (topic, location, field): messages carrying a field outside the
-    declared schema, with first and last message timestamps.  Only unknown
-    keys are exploded, so the row fan-out stays small."""
+    declared schema, with first and last message timestamps.  One scan:
+    the unknown keys of every location are computed in one projection and
+    only those are exploded, so the fan-out stays small."""
     text = payload_text("value")
     base = messages.select("topic", "timestamp", text.alias("t")).filter(is_json_object(F.col("t")))
-    parts = [base.select("topic", "timestamp", F.lit("top").alias("location"),
-                         F.array_except(F.json_object_keys("t"), F.array(*[F.lit(x) for x in declared_top])).alias("u"))]
+
+    def unknown(location: str, keys, declared: list[str]):
+        return F.struct(F.lit(location).alias("location"),
+                        F.array_except(keys, F.array(*[F.lit(x) for x in declared])).alias("u"))
+
+    parts = [unknown("top", F.json_object_keys("t"), declared_top)]
     if declared_image is not None:
-        for side in images:
-            keys = F.json_object_keys(F.get_json_object("t", f"$.{side}"))
-            parts.append(base.select("topic", "timestamp", F.lit(side).alias("location"),
-                                     F.array_except(keys, F.array(*[F.lit(x) for x in declared_image])).alias("u")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return (u.filter(F.size("u") > 0)
-            .select("topic", "location", F.explode("u").alias("field_name"), "timestamp")
+        parts += [unknown(side, F.json_object_keys(F.get_json_object("t", f"$.{side}")), declared_image)
+                  for side in images]
+    per_location = base.select("topic", "timestamp", F.explode(F.array(*parts)).alias("l"))
+    return (per_location.filter(F.size("l.u") > 0)
+            .select("topic", F.col("l.location").alias("location"), F.explode("l.u").alias("field_name"),
+                    "timestamp")
             .groupBy("topic", "location", "field_name")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen")))
