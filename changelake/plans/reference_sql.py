@@ -52,6 +52,16 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+# Statements over the change rows of another table: name -> (rows file, view name, body file or None).
+TABLE_ROW_FILES = {
+    "customer_changes": ("customer_change_rows.sql", "customer_change_rows", None),
+    "product_changes": ("product_change_rows.sql", "product_change_rows", None),
+    "order_item_changes": ("order_item_change_rows.sql", "order_item_change_rows", None),
+    "latest_customers": ("customer_change_rows.sql", "customer_change_rows", "live_customers.sql"),
+    "latest_product_stock": ("product_change_rows.sql", "product_change_rows", "product_stock.sql"),
+}
+
+
 def reference_sql() -> dict[str, str]:
     out = {name: (SQL_DIR / f).read_text() for name, f in REFERENCE_FILES.items()}
     rows = _strip_comments((SQL_DIR / "order_change_rows.sql").read_text())
@@ -61,4 +71,10 @@ def reference_sql() -> dict[str, str]:
             out[name] = f"WITH change_rows AS (\n{rows}\n),\n{body[4:].lstrip()}"
         else:
             out[name] = f"WITH change_rows AS (\n{rows}\n)\n{body}"
+    for name, (rows_file, view, body_file) in TABLE_ROW_FILES.items():
+        rows = _strip_comments((SQL_DIR / rows_file).read_text())
+        if body_file is None:
+            out[name] = rows
+        else:
+            out[name] = f"WITH {view} AS (\n{rows}\n)\n{_strip_comments((SQL_DIR / body_file).read_text())}"
     return out
