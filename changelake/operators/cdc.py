@@ -17,6 +17,7 @@ from changelake.functions.scalars import (
     change_key,
     decode_decimal,
     encode_decimal,
+    epoch_to_timestamp,
     is_json_object,
     parse_amount,
     parse_payload,
@@ -47,9 +48,13 @@ def _typed(spec: TableSpec, name: str, image: Column) -> Column:
     c = spec.col(name)
     v = image[name]
     if c.kind == "decimal":
-        return decode_decimal(v, spec.decimal_precision, spec.decimal_scale).cast("double")
+        if spec.decimal_encoding == "base64":
+            return decode_decimal(v, spec.decimal_precision, spec.decimal_scale).cast("double")
+        if spec.decimal_encoding == "text":
+            return parse_amount(v, f"decimal({spec.decimal_precision},{spec.decimal_scale})").cast("double")
+        return v.cast("double")
     if c.kind == "timestamp":
-        return F.timestamp_micros(v)
+        return epoch_to_timestamp(v, spec.timestamp_unit)
     return v
 
 

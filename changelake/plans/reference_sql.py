@@ -27,6 +27,7 @@ REFERENCE_FILES = {
     "captured_events": "key_mentions.sql",
     "decode_decimal": "base64_amounts.sql",
     "unknown_fields": "undeclared_fields.sql",
+    "change_counts_by_day": "change_counts.sql",
 }
 
 # Statements over ``change_rows``, the decoded orders change log (order_change_rows.sql).

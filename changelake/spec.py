@@ -41,6 +41,10 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     decimal_precision: int = 10
     decimal_scale: int = 2
+    # How envelope row images encode values: epoch unit of timestamps
+    # ("us", "ms" or "s") and decimals ("base64", "text" or "number").
+    timestamp_unit: str = "us"
+    decimal_encoding: str = "base64"
 
     @property
     def names(self) -> list[str]:
@@ -59,7 +63,11 @@ class TableSpec:
     # -- schemas -----------------------------------------------------------
     def wire_image_schema(self) -> T.StructType:
         """Row image as sent inside an envelope."""
-        return T.StructType([T.StructField(c.name, _WIRE[c.kind]) for c in self.columns])
+        def wire(c: Col):
+            if c.kind == "decimal" and self.decimal_encoding == "number":
+                return T.DecimalType(self.decimal_precision, self.decimal_scale)
+            return _WIRE[c.kind]
+        return T.StructType([T.StructField(c.name, wire(c)) for c in self.columns])
 
     def envelope_schema(self) -> T.StructType:
         image = self.wire_image_schema()

@@ -113,3 +113,17 @@ def test_generic_stream_to_table(spark, sf0001):
                                f"{work}/cp", day_column=ingest.CHANGE_LOG_PARTITION)
     t = spark.table("t_generic_log")
     assert t.count() == t.select("partition", "offset").distinct().count() > 0
+
+
+def test_declared_units_and_decimal_text(spark):
+    import dataclasses
+    import json
+    from changelake.sources.messages import MESSAGE_SCHEMA
+    spec = dataclasses.replace(ORDERS, timestamp_unit="ms", decimal_encoding="text")
+    # a made-up message whose connector sends milliseconds and decimal text
+    v = json.dumps({"before": None, "after": {"order_id": 9, "order_date": 1704067200123, "total_amount": "12.50"},
+                    "op": "c", "ts_ms": 1704067200123}).encode()
+    ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(b"k", v, "t", 0, 0, ts)], MESSAGE_SCHEMA)
+    r = cdc.decode_changes(df, spec, CHANGE_LOG_COLUMNS).collect()[0]
+    assert r["order_date"] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000) and r["total_amount"] == 12.5
