@@ -14,6 +14,7 @@ from changelake.functions.scalars import decode_decimal, parse_payload
 from changelake.operators import analytics, cdc, monitoring, quality, state
 from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, load, messages
 from changelake.sources.messages import distinct_messages, route_topics, snapshot_events
+from changelake.session import utc_job
 from changelake.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, topic_for
 
 # Columns of the orders change log.
@@ -29,17 +30,20 @@ def order_changes(spark: SparkSession, folder: str, at=None, keep=("partition",
     return cdc.decode_changes(messages(spark, folder, topic=ORDERS_TOPIC), ORDERS, CHANGE_LOG_COLUMNS, at, keep)
 
 
+@utc_job
 def table_changes(spark: SparkSession, folder: str, spec, with_processed_time: bool = False) -> DataFrame:
     return cdc.decode_changes(messages(spark, folder, topic=topic_for(spec)), spec,
                               with_processed_time=with_processed_time)
 
 
+@utc_job
 def flat_rows(spark: SparkSession, folder: str, at=None) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC))
     return cdc.decode_flat(msgs, ORDERS, at)
 
 
 # -- decoding ----------------------------------------------------------------
+@utc_job
 def decode_decimal_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Base64 order amounts decoded to exact DECIMAL(10,2)."""
     msgs = messages(spark, folder, topic=ORDERS_TOPIC)
@@ -51,6 +55,7 @@ def decode_decimal_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("partition", "offset", "amount_text", decode_decimal("amount_text").alias("amount"))
 
 
+@utc_job
 def decode_order_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Each orders message value parsed into before, after, op and ts_ms."""
     msgs = messages(spark, folder, topic=ORDERS_TOPIC).filter(F.col("value").isNotNull())
@@ -58,42 +63,51 @@ def decode_order_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return e.select("topic", "partition", "offset", *cdc.envelope_columns(ORDERS)).distinct().drop("topic")
 
 
+@utc_job
 def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return table_changes(spark, folder, CUSTOMERS)
 
 
+@utc_job
 def product_changes(spark: SparkSession, folder: str) -> DataFrame:
     return table_changes(spark, folder, PRODUCTS)
 
 
+@utc_job
 def order_item_changes(spark: SparkSession, folder: str) -> DataFrame:
     return table_changes(spark, folder, ORDER_ITEMS)
 
 
+@utc_job
 def unwrap_order_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC))
     return cdc.unwrap_envelope(msgs, ORDERS)
 
 
+@utc_job
 def encode_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows as snapshot-read envelope messages, keyed by order id."""
     events = snapshot_events(load(spark, folder, "shop_orders"), ORDERS, SNAPSHOT_CLOCK)
     return cdc.encode_events(events, ORDERS, ORDERS_TOPIC)
 
 
+@utc_job
 def order_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.dead_letters(distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC)), ORDERS)
 
 
+@utc_job
 def routed_topics(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder))
     return route_topics(msgs, "shopsrc", ["customers", "products", "orders", "order_items"])
 
 
+@utc_job
 def order_snapshot_events(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_events(load(spark, folder, "shop_orders"), ORDERS, SNAPSHOT_CLOCK)
 
 
+@utc_job
 def flat_orders_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC))
     defaults = {"status": "pending", "created_at": "__clock__", "updated_at": "__clock__"}
@@ -101,21 +115,25 @@ def flat_orders_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- accounting and monitoring -----------------------------------------------
+@utc_job
 def order_message_accounting(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC))
     return analytics.message_accounting(cdc.classify_messages(msgs, ORDERS))
 
 
+@utc_job
 def captured_order_events(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.captured_events(distinct_messages(messages(spark, folder)), "order_id")
 
 
+@utc_job
 def change_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     topics = [topic_for(s) for s in (ORDERS, CUSTOMERS, PRODUCTS, ORDER_ITEMS)]
     msgs = distinct_messages(messages(spark, folder).filter(F.col("topic").isin(topics)))
     return analytics.change_counts_by_day(msgs)
 
 
+@utc_job
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     latest = monitoring.latest_offsets(
         messages(spark, folder).select("topic", "partition", "offset")
@@ -123,18 +141,22 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.consumer_lag(latest, load(spark, folder, "offset_commits"))
 
 
+@utc_job
 def retained_messages(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.apply_retention(messages(spark, folder), "2026-10-25T00:00:00Z")
 
 
+@utc_job
 def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.delivery_latency_quantiles(distinct_messages(messages(spark, folder)))
 
 
+@utc_job
 def heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.heavy_keys(distinct_messages(messages(spark, folder)), 10)
 
 
+@utc_job
 def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
     env = distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC))
     flat = distinct_messages(messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC))
@@ -143,36 +165,44 @@ def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
         analytics.unknown_fields(flat, cols, None))
 
 
+@utc_job
 def redelivered(spark: SparkSession, folder: str) -> DataFrame:
     return state.redelivered_messages(distinct_messages(messages(spark, folder)))
 
 
+@utc_job
 def deduped_messages(spark: SparkSession, folder: str) -> DataFrame:
     return state.dedupe_messages(messages(spark, folder))
 
 
+@utc_job
 def late_order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.late_arrivals(order_changes(spark, folder, keep=("partition", "offset", "timestamp")))
 
 
 # -- statistics --------------------------------------------------------------
+@utc_job
 def daily_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics over the order extract, repeats included."""
     return analytics.daily_order_stats(load(spark, folder, "shop_orders"))
 
 
+@utc_job
 def change_log_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_order_stats(order_changes(spark, folder))
 
 
+@utc_job
 def approx_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_order_stats(order_changes(spark, folder), approximate=True)
 
 
+@utc_job
 def current_state_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_order_stats(latest_orders(spark, folder))
 
 
+@utc_job
 def shared_orders_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics over stand-in shop orders built from the shared
     benchmark ``orders`` table (status codes O, P, F mapped to pending,
@@ -187,15 +217,18 @@ def shared_orders_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_order_stats(stand_in)
 
 
+@utc_job
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.order_totals(load(spark, folder, "shop_orders"))
 
 
 # -- quality -----------------------------------------------------------------
+@utc_job
 def audit_order_extract(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_frame(load(spark, folder, "shop_orders"), AUDIT_CLOCK)
 
 
+@utc_job
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     parts = [quality.constraint_violations(load(spark, folder, f"shop_{name}"), spec, f"shop_{name}")
              for name, spec in SHOP_TABLES.items()]
@@ -205,6 +238,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+@utc_job
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     customers = load(spark, folder, "shop_customers")
     products = load(spark, folder, "shop_products")
@@ -217,28 +251,34 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
                                              "order_items.product_id")))
 
 
+@utc_job
 def item_subtotal_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.item_subtotal_mismatch(load(spark, folder, "shop_order_items"))
 
 
+@utc_job
 def email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.email_conflicts(load(spark, folder, "shop_customers"))
 
 
 # -- state and history -------------------------------------------------------
+@utc_job
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return state.latest_state(order_changes(spark, folder, keep=("partition", "offset"))
                               .drop("processed_time"))
 
 
+@utc_job
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return state.state_as_of(order_changes(spark, folder).drop("processed_time"), "2026-10-01T00:00:00Z")
 
 
+@utc_job
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return state.version_history(order_changes(spark, folder).drop("processed_time"))
 
 
+@utc_job
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return state.status_transitions(order_version_history(spark, folder))
 
@@ -247,10 +287,12 @@ CUSTOMER_STATE_COLUMNS = ["customer_id", "email", "first_name", "last_name", "ph
                           "operation", "event_time", "partition", "offset"]
 
 
+@utc_job
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     return state.latest_state(customer_changes(spark, folder), "customer_id", CUSTOMER_STATE_COLUMNS)
 
 
+@utc_job
 def latest_product_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Current stock and price per product, with its number of changes.
     The hot product is reduced by partial aggregation, not by one task."""
@@ -267,12 +309,14 @@ ITEM_STATE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "un
                       "operation", "event_time", "partition", "offset"]
 
 
+@utc_job
 def latest_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Current order lines from the order-items change topic, deleted lines
     removed."""
     return state.latest_state(order_item_changes(spark, folder), "order_item_id", ITEM_STATE_COLUMNS)
 
 
+@utc_job
 def order_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Live orders whose total differs from the sum of their live lines'
     subtotals, or that have no live line.  Both sides are reduced to one

@@ -15,7 +15,7 @@ from changelake.maintenance import tables as maint
 from changelake.operators import analytics
 from changelake.plans import pipelines
 from changelake.plans.tables import FLAT_ORDERS_TOPIC, table_path
-from changelake.session import fresh_dir, use_utc
+from changelake.session import fresh_dir, use_utc, utc_job
 from changelake.streaming import ingest
 
 CHANGE_LOG_OUTPUT = ["order_id", "customer_id", "order_date", "status", "total_amount", "shipping_address",
@@ -28,6 +28,7 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+@utc_job
 def build_change_log(spark: SparkSession, folder: str, work: str | None = None) -> str:
     """Stream the orders envelope topic of a data folder into a new
     change-log table; returns the table name."""
@@ -38,10 +39,12 @@ def build_change_log(spark: SparkSession, folder: str, work: str | None = None)
     return name
 
 
+@utc_job
 def ingest_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(build_change_log(spark, folder)).select(*CHANGE_LOG_OUTPUT)
 
 
+@utc_job
 def reload_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "reload")
@@ -50,6 +53,7 @@ def reload_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*FLAT_OUTPUT)
 
 
+@utc_job
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "reload")
@@ -59,6 +63,7 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([counts], "messages_read bigint, records_valid bigint, records_written bigint")
 
 
+@utc_job
 def export_orders_parquet(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     path = f"{fresh_dir(spark, 'export')}/orders"
@@ -66,6 +71,7 @@ def export_orders_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*FLAT_OUTPUT)
 
 
+@utc_job
 def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     path = f"{fresh_dir(spark, 'archive')}/raw"
@@ -73,6 +79,7 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_OUTPUT)
 
 
+@utc_job
 def refresh_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stats")
     source = build_change_log(spark, folder, f"{work}/log")
@@ -81,6 +88,7 @@ def refresh_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target).select(*analytics.STATS_COLUMNS)
 
 
+@utc_job
 def audit_orders(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     from changelake.plans.queries import AUDIT_CLOCK, order_changes
@@ -89,11 +97,13 @@ def audit_orders(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.audit_orders(spark, view, AUDIT_CLOCK)
 
 
+@utc_job
 def table_health(spark: SparkSession, folder: str) -> DataFrame:
     name = build_change_log(spark, folder)
     return maint.table_health(spark, name)
 
 
+@utc_job
 def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "state")
@@ -103,6 +113,7 @@ def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.live_state(spark, name)
 
 
+@utc_job
 def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "stream-stats")
@@ -112,6 +123,7 @@ def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.published_stats(spark, name)
 
 
+@utc_job
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     work = fresh_dir(spark, "quarantine")

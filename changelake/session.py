@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``); they never use a machine-local path.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,16 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_job(fn):
+    """Run a job of (spark, ...) with the session time zone pinned to UTC,
+    so day boundaries do not follow the host."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        use_utc(spark)
+        return fn(spark, *args, **kwargs)
+    return run
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -51,3 +51,12 @@ def test_top_keys_limit_before_shuffle(spark, sf0001):
 def test_copies_removed_by_hash_aggregate(spark, sf0001):
     text = plan_text(q.change_log_daily_stats(spark, sf0001))
     assert "SortAggregate" not in text
+
+
+def test_jobs_pin_utc_day_boundaries(spark, sf0001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = {r["date"].hour for r in q.daily_order_stats(spark, sf0001).collect() if r["date"] is not None}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == {0}
