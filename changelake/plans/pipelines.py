@@ -96,10 +96,11 @@ def archive_raw(spark: SparkSession, source: str, topic: str, path: str, spec: T
 def stored_offsets(spark: SparkSession, offsets_path: str) -> dict[int, int]:
     """Next start offset per partition from the append-only offsets log
     (one small row per partition and run)."""
-    try:
-        df = spark.read.parquet(offsets_path)
-    except Exception:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(offsets_path)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return {}
+    df = spark.read.parquet(offsets_path)
     return {r[0]: r[1] for r in df.groupBy("partition").agg(F.max("next_offset")).collect()}
 
 

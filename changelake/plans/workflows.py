@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake.maintenance import tables as maint
 from changelake.operators import analytics
 from changelake.plans import pipelines
-from changelake.plans.tables import FLAT_ORDERS_TOPIC, table_path
+from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, messages, table_path
 from changelake.session import fresh_dir, use_utc, utc_job
 from changelake.streaming import ingest
 
@@ -29,19 +29,24 @@ def unique_name(prefix: str) -> str:
 
 
 @utc_job
-def build_change_log(spark: SparkSession, folder: str, work: str | None = None) -> str:
-    """Stream the orders envelope topic of a data folder into a new
-    change-log table; returns the table name."""
+def build_change_log(spark: SparkSession, folder: str, work: str | None = None, streaming: bool = False) -> str:
+    """Ingest the orders envelope topic of a data folder into a new
+    change-log table, as a stream or as the batch form of the same job
+    (same rows); returns the table name."""
     use_utc(spark)
     work = work or fresh_dir(spark, "change-log")
     name = unique_name("change_log")
-    ingest.ingest_stream(spark, table_path(folder, "change_events"), name, f"{work}/checkpoint", f"{work}/table")
+    source = table_path(folder, "change_events")
+    if streaming:
+        ingest.ingest_stream(spark, source, name, f"{work}/checkpoint", f"{work}/table")
+    else:
+        pipelines.ingest_batch(spark, messages(spark, folder, topic=ORDERS_TOPIC), name, f"{work}/table")
     return name
 
 
 @utc_job
 def ingest_change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.table(build_change_log(spark, folder)).select(*CHANGE_LOG_OUTPUT)
+    return spark.table(build_change_log(spark, folder, streaming=True)).select(*CHANGE_LOG_OUTPUT)
 
 
 @utc_job

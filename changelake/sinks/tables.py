@@ -159,8 +159,11 @@ def insert_missing(target: str, rows: DataFrame, keys: Sequence[str], order_by:
     each key absent from the target.  Existing rows are not rewritten.
     Returns the number of inserted rows."""
     spark = rows.sparkSession
-    present = spark.table(target).select(*keys).filter(
-        F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull())
+    not_null = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        not_null = c if not_null is None else not_null & c
+    present = spark.table(target).select(*keys).filter(not_null)
     candidates = one_row_per_key(rows, keys, order_by).join(present, list(keys), "left_anti")
     staged, path = stage(candidates, "insert")
     n = staged.count()

@@ -127,3 +127,17 @@ def test_declared_units_and_decimal_text(spark):
     df = spark.createDataFrame([(b"k", v, "t", 0, 0, ts)], MESSAGE_SCHEMA)
     r = cdc.decode_changes(df, spec, CHANGE_LOG_COLUMNS).collect()[0]
     assert r["order_date"] == dt.datetime(2024, 1, 1, 0, 0, 0, 123000) and r["total_amount"] == 12.5
+
+
+def test_existing_table_with_other_schema_raises(spark):
+    import pytest
+    from pyspark.sql import types as T
+    from changelake.session import fresh_dir
+    from changelake.sinks.tables import SchemaMismatch, ensure_table
+    loc = fresh_dir(spark, "t-schema")
+    a = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    b = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.DoubleType())])
+    assert ensure_table(spark, "t_schema_check", a, loc) is True
+    assert ensure_table(spark, "t_schema_check", a, loc) is False
+    with pytest.raises(SchemaMismatch):
+        ensure_table(spark, "t_schema_check", b, loc)
