@@ -125,7 +125,7 @@ def dead_letters(messages: DataFrame, spec: TableSpec) -> DataFrame:
     Tombstones are not errors, and a keyed message with a mistyped field is
     a change row."""
     e = decode_envelope(messages, spec)
-    key = F.coalesce(*[change_key(k, ENVELOPE) for k in spec.keys[:1]])
+    key = change_key(spec.key, ENVELOPE)
     reason = F.when(~is_json_object(payload_text("value")), F.lit("malformed")).otherwise(F.lit("keyless"))
     return (e.filter(F.col("value").isNotNull() & key.isNull())
             .select("topic", "partition", "offset", reason.alias("reason"), "key", "value", "timestamp"))
@@ -178,14 +178,11 @@ def encode_events(events: DataFrame, spec: TableSpec, topic: str) -> DataFrame:
                         F.col("op").alias("op"), F.col("ts_ms").alias("ts_ms"))
     key_struct = F.struct(*[F.coalesce(F.col(f"after.{k}"), F.col(f"before.{k}")).alias(k) for k in spec.keys])
     opts = {"ignoreNullFields": "false"}
-    msgs = events.select(
-        F.lit(topic).alias("topic"),
-        F.to_json(key_struct, opts).cast("binary").alias("key"),
-        F.to_json(envelope, opts).cast("binary").alias("value"),
-        (F.col("op") == "d").alias("_delete"),
-    )
-    tombstones = msgs.filter("_delete").select("topic", "key", F.lit(None).cast("binary").alias("value"))
-    return msgs.select("topic", "key", "value").unionByName(tombstones)
+    value = F.to_json(envelope, opts).cast("binary")
+    # one pass: a delete expands to its message followed by a tombstone
+    values = F.when(F.col("op") == "d", F.array(value, F.lit(None).cast("binary"))).otherwise(F.array(value))
+    return events.select(F.lit(topic).alias("topic"), F.to_json(key_struct, opts).cast("binary").alias("key"),
+                         F.explode(values).alias("value"))
 
 
 # -- flat messages -----------------------------------------------------------
@@ -211,11 +208,8 @@ def land_raw(messages: DataFrame, spec: TableSpec, columns: Sequence[str] | None
     numbers (null when absent, mistyped or beyond 64 bits); everything else
     stays as its wire text."""
     columns = list(columns or spec.names)
-    schema = T.StructType([
-        T.StructField(c, T.LongType() if spec.col(c).kind in ("long",) else
-                      (T.IntegerType() if spec.col(c).kind == "int" else T.StringType()))
-        for c in columns
-    ])
+    numbers = {"long": T.LongType(), "int": T.IntegerType()}
+    schema = T.StructType([T.StructField(c, numbers.get(spec.col(c).kind, T.StringType())) for c in columns])
     r = messages.withColumn("_r", parse_payload("value", schema))
     out = [F.col(f"_r.{c}").alias(c) for c in columns]
     out += [F.col("timestamp").alias("kafka_timestamp"), F.col("topic")]

@@ -141,3 +141,17 @@ def test_existing_table_with_other_schema_raises(spark):
     assert ensure_table(spark, "t_schema_check", a, loc) is False
     with pytest.raises(SchemaMismatch):
         ensure_table(spark, "t_schema_check", b, loc)
+
+
+def test_encode_events_adds_a_tombstone_after_each_delete(spark):
+    from pyspark.sql import Row
+    changes_df = changes(spark).drop("processed_time")
+    events = changes_df.select(F.lit(None).cast(changes_df.select(F.struct(*ORDERS.names[:6]).alias("s")).schema["s"]
+                                                .dataType).alias("before"),
+                               F.struct(*ORDERS.names[:6]).alias("after"), F.col("operation").alias("op"),
+                               F.lit(1).cast("long").alias("ts_ms"))
+    from changelake.spec import TableSpec
+    spec6 = TableSpec(table="orders", columns=ORDERS.columns[:6], keys=ORDERS.keys)
+    out = cdc.encode_events(events, spec6, "t").collect()
+    assert len(out) == 6 and sum(1 for r in out if r["value"] is None) == 1
+    assert isinstance(out[0], Row)
