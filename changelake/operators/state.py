@@ -54,48 +54,89 @@ def merge_latest(state: DataFrame, changes: DataFrame, key: str, columns: Sequen
     return merged.withColumn("deleted", F.coalesce(F.col("operation") == delete_op, F.lit(False)))
 
 
+def ordered_neighbors(df: DataFrame, key: str, order: str, bucket: str, cols: Sequence[str],
+                      count_flag: str | None = None) -> DataFrame:
+    """Per row, the previous and next row of its key in ``order``
+    (``_prev``, ``_next``: structs of ``cols``) and, with ``count_flag``, the
+    number of rows up to and including this one whose flag is true
+    (``_running``).
+
+    Skew-safe: windows run per (key, bucket), where ``bucket`` splits a
+    key's rows into ranges of ``order``.  Rows at a bucket's edge take their
+    neighbour, and every row its count offset, from a small per-(key,
+    bucket) summary (first row, last row, flag count) whose own window runs
+    per key over buckets only, so no task ever holds all rows of a hot key.
+    Keys must not be null."""
+    w = Window.partitionBy(key, bucket).orderBy(order)
+    s = F.struct(*[F.col(c) for c in cols])
+    rows = df.withColumn("_s", s).withColumn("_p", F.lag("_s").over(w)).withColumn("_n", F.lead("_s").over(w))
+    aggs = [F.min_by("_s", F.col(order)).alias("_first"), F.max_by("_s", F.col(order)).alias("_last")]
+    if count_flag:
+        flag = F.col(count_flag).cast("int")
+        rows = rows.withColumn("_r", F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        aggs.append(F.sum(flag).alias("_cnt"))
+    summary = rows.groupBy(key, bucket).agg(*aggs)
+    wk = Window.partitionBy(key).orderBy(bucket)
+    picked = [key, bucket, F.lag("_last").over(wk).alias("_pl"), F.lead("_first").over(wk).alias("_nf")]
+    if count_flag:
+        picked.append(F.coalesce(F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)),
+                                 F.lit(0)).alias("_before"))
+    out = (rows.join(summary.select(*picked), [key, bucket])
+           .withColumn("_prev", F.coalesce("_p", "_pl")).withColumn("_next", F.coalesce("_n", "_nf")))
+    if count_flag:
+        out = out.withColumn("_running", (F.col("_before") + F.col("_r")).cast("int")).drop("_r", "_before")
+    return out.drop("_s", "_p", "_n", "_pl", "_nf")
+
+
+DEFAULT_BUCKET_OFFSETS = 1 << 20
+
+
 def version_history(changes: DataFrame, key: str = "order_id",
                     compare: Sequence[str] = ("customer_id", "order_date", "status", "total_amount",
                                               "shipping_address", "operation", "event_time"),
-                    delete_op: str = "d") -> DataFrame:
+                    delete_op: str = "d", bucket_offsets: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
     """Type-2 history: per key in offset order, drop rows equal to the row
     before them (re-sent or repeated copies), number the non-delete rows as
-    versions and give each the interval until the next remaining change."""
-    w = Window.partitionBy(key).orderBy("offset")
-    same = None
+    versions and give each the interval until the next remaining change.
+
+    Neighbours and version numbers come from ``ordered_neighbors`` over
+    offset buckets of ``bucket_offsets``, so a heavily changed key is split
+    across tasks; the second pass reuses the first one's partitioning."""
+    rows = changes.withColumn("_b", F.floor(F.col("offset") / F.lit(bucket_offsets)))
+    with_prev = ordered_neighbors(rows, key, "offset", "_b", list(compare))
+    same = F.col("_prev").isNotNull()
     for c in compare:
-        e = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = e if same is None else same & e
-    first = F.lag("offset").over(w).isNull()
-    kept = changes.withColumn("_dup", ~first & same).filter(~F.col("_dup"))
-    kept = kept.withColumn("valid_to", F.lead("event_time").over(w))
-    versions = kept.filter(~F.coalesce(F.col("operation") == delete_op, F.lit(False)))
-    versions = versions.withColumn("version", F.row_number().over(w).cast("int"))
-    return versions.select(
-        key, "version", "customer_id", "order_date", "status", "total_amount", "shipping_address", "operation",
-        F.col("event_time").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
-
-
-def status_transitions(versions: DataFrame, key: str = "order_id") -> DataFrame:
+        same = same & F.col(f"_prev.{c}").eqNullSafe(F.col(c))
+    kept = (with_prev.filter(~same).drop("_prev", "_next")
+            .withColumn("_version", ~F.coalesce(F.col("operation") == delete_op, F.lit(False))))
+    numbered = ordered_neighbors(kept, key, "offset", "_b", ["event_time"], count_flag="_version")
+    return numbered.filter("_version").select(
+        key, F.col("_running").alias("version"), "customer_id", "order_date", "status", "total_amount",
+        "shipping_address", "operation", F.col("event_time").alias("valid_from"),
+        F.col("_next.event_time").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
+
+
+def status_transitions(versions: DataFrame, key: str = "order_id",
+                       bucket_versions: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
     """Consecutive versions whose status differs (null is a value), counted
-    per UTC day of the later version and (from, to) status."""
-    w = Window.partitionBy(key).orderBy("version")
-    prev = F.lag("status").over(w)
-    has_prev = F.lag("version").over(w).isNotNull()
-    t = versions.select(F.to_date("valid_from").alias("day"), prev.alias("from_status"),
-                        F.col("status").alias("to_status"), has_prev.alias("hp"))
+    per UTC day of the later version and (from, to) status.  Previous
+    versions come from ``ordered_neighbors`` over version buckets."""
+    v = versions.withColumn("_b", F.floor(F.col("version") / F.lit(bucket_versions)))
+    t = ordered_neighbors(v, key, "version", "_b", ["status"])
+    t = t.select(F.to_date("valid_from").alias("day"), F.col("_prev.status").alias("from_status"),
+                 F.col("status").alias("to_status"), F.col("_prev").isNotNull().alias("hp"))
     return (t.filter(F.col("hp") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Keep the first copy (smallest offset) of messages equal in topic,
-    partition, key and value; null equals null.  One hash aggregate, which
-    also collapses copies at the same offset."""
-    first = F.min(F.struct("offset", "timestamp"))
-    return (messages.groupBy("topic", "partition", "key", "value").agg(first.alias("_f"))
-            .select("key", "value", "topic", "partition", F.col("_f.offset").alias("offset"),
-                    F.col("_f.timestamp").alias("timestamp")))
+    partition, key and value; null equals null.  One hash aggregate with a
+    map-side partial step, which also collapses copies at the same offset."""
+    # fixed-width buffers (long, timestamp) keep this a hash aggregate
+    return (messages.groupBy("topic", "partition", "key", "value")
+            .agg(F.min("offset").alias("offset"), F.min_by("timestamp", F.col("offset")).alias("timestamp"))
+            .select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:

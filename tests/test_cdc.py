@@ -155,3 +155,14 @@ def test_encode_events_adds_a_tombstone_after_each_delete(spark):
     out = cdc.encode_events(events, spec6, "t").collect()
     assert len(out) == 6 and sum(1 for r in out if r["value"] is None) == 1
     assert isinstance(out[0], Row)
+
+
+def test_history_is_the_same_across_offset_buckets(spark, sf0001):
+    from changelake.plans.queries import order_changes
+    rows = order_changes(spark, sf0001).drop("processed_time")
+    one = state.version_history(rows)
+    many = state.version_history(rows, bucket_offsets=7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    t1 = state.status_transitions(one)
+    t2 = state.status_transitions(many, bucket_versions=1)
+    assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
