@@ -104,13 +104,18 @@ def constraint_violations(df: DataFrame, spec: TableSpec, table_name: str) -> Da
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, fk: str, pk: str, child_key: str, relation: str) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key.  An
-    anti join: Spark picks broadcast when the parent's measured size allows,
-    otherwise a sort-merge join that adaptive execution splits on skew."""
+    """Child rows whose non-null foreign key matches no parent key.
+
+    The foreign keys are first reduced to their distinct values (a hot key,
+    such as a popular product, collapses in the map-side partial step), the
+    distinct keys are anti-joined with the parent keys, and the child rows
+    are then semi-joined with the orphan keys, a set that adaptive
+    execution broadcasts when its measured size is small."""
+    keys = child.select(F.col(fk).alias("_fk")).filter(F.col("_fk").isNotNull()).distinct()
     parents = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
+    orphan_keys = keys.join(parents, F.col("_fk") == F.col("_pk"), "left_anti")
     return (child.select(F.col(child_key).alias("child_key"), F.col(fk).alias("foreign_key"))
-            .filter(F.col("foreign_key").isNotNull())
-            .join(parents, F.col("foreign_key") == F.col("_pk"), "left_anti")
+            .join(orphan_keys, F.col("foreign_key") == F.col("_fk"), "left_semi")
             .select(F.lit(relation).alias("relation"), "child_key", "foreign_key"))
 
 
