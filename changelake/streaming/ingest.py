@@ -141,9 +141,12 @@ def stream_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFram
 
 def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
                   spec: TableSpec = ORDERS, topic: str | None = None, trigger: dict | None = None,
-                  kafka_servers: str | None = None, wait: bool = True) -> StreamingQuery:
+                  kafka_servers: str | None = None, wait: bool = True,
+                  max_files_per_trigger: int | None = None,
+                  max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """Envelope stream to the day-partitioned change-log table, one row per
-    change event.  Empty micro-batches leave the table untouched."""
+    change event.  Empty micro-batches leave the table untouched.  The
+    trigger limits bound each micro-batch when a large backlog is read."""
     topic = topic or topic_for(spec)
     ensure_change_log(spark, target, location, spec)
 
@@ -152,7 +155,7 @@ def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str
             return
         append_new_rows(with_order_day(batch_changes(batch, spec)), target, CHANGE_LOG_PARTITION)
 
-    stream = read_change_stream(spark, source, topic, kafka_servers)
+    stream = read_change_stream(spark, source, topic, kafka_servers, max_files_per_trigger, max_offsets_per_trigger)
     return run_stream(stream, handle, checkpoint, trigger, wait)
 
 
