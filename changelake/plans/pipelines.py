@@ -171,14 +171,16 @@ def audit_orders(spark: SparkSession, table: str, at) -> DataFrame:
 
 
 def apply_change_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str, location: str,
-                         key: str = "order_id", buckets: int = 64) -> DataFrame:
+                         key: str = "order_id", buckets: int | None = None,
+                         width: int | None = ingest.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Fold change batches, in order, into a current-state table that keeps
-    delete markers.  The table is partitioned by key bucket and each merge
-    rewrites only the buckets its batch touches; replaying a batch changes
-    nothing.  Returns the state with markers (``deleted`` true)."""
+    delete markers.  The table is partitioned by key range (or hash) bucket
+    and each merge rewrites only the buckets its batch touches; replaying a
+    batch changes nothing.  Returns the state with markers (``deleted``
+    true)."""
     ingest.ensure_state_table(spark, target, location)
     for b in batches:
-        ingest.merge_into_state(b, target, key, buckets)
+        ingest.merge_into_state(b, target, key, buckets, width)
     return spark.table(target).select(*state.ORDER_STATE_COLUMNS, "deleted")
 
 

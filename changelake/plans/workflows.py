@@ -114,7 +114,7 @@ def stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "state")
     name = unique_name("order_state")
     ingest.stream_latest_state(spark, table_path(folder, "change_events"), name, f"{work}/checkpoint",
-                               f"{work}/table", buckets=16)
+                               f"{work}/table")
     return ingest.live_state(spark, name)
 
 

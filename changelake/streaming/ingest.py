@@ -203,21 +203,35 @@ def state_schema(spec: TableSpec = ORDERS) -> T.StructType:
     return T.StructType(fields)
 
 
-def key_bucket(key: str, buckets: int):
+DEFAULT_BUCKET_WIDTH = 1 << 20
+
+
+def key_bucket(key: str, buckets: int | None = None, width: int | None = DEFAULT_BUCKET_WIDTH):
+    """State bucket of a key.  Range buckets (key div ``width``) suit keys
+    assigned in sequence: changes cluster on recent keys, so a micro-batch
+    touches few buckets and its merge rewrites only those.  Hash buckets
+    (``buckets`` given, ``width`` None) spread arbitrary keys evenly."""
+    if width:
+        return F.floor(F.col(key) / F.lit(width)).cast("int")
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def merge_into_state(batch_rows: DataFrame, target: str, key: str = "order_id", buckets: int = 64) -> None:
+def merge_into_state(batch_rows: DataFrame, target: str, key: str = "order_id", buckets: int | None = None,
+                     width: int | None = DEFAULT_BUCKET_WIDTH) -> None:
     """Merge change rows into a state table partitioned by key bucket: only
     the buckets a batch touches are read, merged and overwritten.  The row
     with the greatest offset wins; deletes stay as hidden markers."""
     spark = batch_rows.sparkSession
-    rows = batch_rows.select(*STATE_COLUMNS).withColumn(STATE_BUCKET, key_bucket(key, buckets))
-    touched = [r[0] for r in rows.select(STATE_BUCKET).distinct().collect()]  # at most `buckets` values
+    if buckets and width is DEFAULT_BUCKET_WIDTH:
+        width = None
+    rows = batch_rows.select(*STATE_COLUMNS).withColumn(STATE_BUCKET, key_bucket(key, buckets, width))
+    # touched buckets: bounded by the key range (or the hash bucket count)
+    touched = [r[0] for r in rows.select(STATE_BUCKET).distinct().collect()]
     if not touched:
         return
     old = spark.table(target).filter(F.col(STATE_BUCKET).isin(touched))
-    merged = state.merge_latest(old, rows, key, STATE_COLUMNS).withColumn(STATE_BUCKET, key_bucket(key, buckets))
+    merged = state.merge_latest(old, rows, key, STATE_COLUMNS).withColumn(STATE_BUCKET,
+                                                                          key_bucket(key, buckets, width))
     staged, path = tables.stage(merged, "state")
     tables.overwrite_partitions(staged, target)
     tables.remove_own(spark, path)
@@ -228,15 +242,17 @@ def ensure_state_table(spark: SparkSession, target: str, location: str) -> None:
 
 
 def stream_latest_state(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
-                        buckets: int = 64, trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+                        buckets: int | None = None, trigger: dict | None = None, wait: bool = True,
+                        width: int | None = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
     """Keep a current-state orders table up to date from the envelope
-    stream, merging each micro-batch; replays change nothing."""
+    stream, merging each micro-batch; replays change nothing.  The state is
+    partitioned by key range (``width``) or, with ``buckets``, by key hash."""
     ensure_state_table(spark, target, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_into_state(batch_changes(batch), target, buckets=buckets)
+        merge_into_state(batch_changes(batch), target, buckets=buckets, width=width)
 
     stream = read_change_stream(spark, source, topic_for(ORDERS))
     return run_stream(stream, handle, checkpoint, trigger, wait)

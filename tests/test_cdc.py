@@ -166,3 +166,16 @@ def test_history_is_the_same_across_offset_buckets(spark, sf0001):
     t1 = state.status_transitions(one)
     t2 = state.status_transitions(many, bucket_versions=1)
     assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
+
+
+def test_range_bucketed_state_stream_equals_batch(spark, sf0001):
+    from changelake.plans.queries import latest_orders
+    from changelake.session import fresh_dir
+    from changelake.streaming import ingest
+    work = fresh_dir(spark, "t-range")
+    ingest.stream_latest_state(spark, f"{sf0001}/change_events.parquet", "t_range_state", f"{work}/cp", f"{work}/t",
+                               width=50)
+    got = ingest.live_state(spark, "t_range_state")
+    assert spark.table("t_range_state").select("key_bucket").distinct().count() > 5
+    want = latest_orders(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
