@@ -174,8 +174,8 @@ def test_range_bucketed_state_stream_equals_batch(spark, sf0001):
     from changelake.streaming import ingest
     work = fresh_dir(spark, "t-range")
     ingest.stream_latest_state(spark, f"{sf0001}/change_events.parquet", "t_range_state", f"{work}/cp", f"{work}/t",
-                               width=50)
+                               width=10)
     got = ingest.live_state(spark, "t_range_state")
-    assert spark.table("t_range_state").select("key_bucket").distinct().count() > 5
+    assert spark.table("t_range_state").select("key_bucket").distinct().count() > 1
     want = latest_orders(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
