@@ -179,3 +179,16 @@ def test_range_bucketed_state_stream_equals_batch(spark, sf0001):
     assert spark.table("t_range_state").select("key_bucket").distinct().count() > 1
     want = latest_orders(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_retention_keeps_errors_longer(spark):
+    from changelake.operators.monitoring import apply_retention
+    from changelake.sources.messages import MESSAGE_SCHEMA
+    at = dt.datetime(2026, 10, 25, tzinfo=dt.timezone.utc)
+    rows = [(None, b"x", topic, 0, i, at - dt.timedelta(days=days))
+            for i, (topic, days) in enumerate([("shopsrc.shop.orders", 6), ("shopsrc.shop.orders", 8),
+                                               ("shopsrc.errors", 8), ("shopsrc.errors", 31),
+                                               ("shopsrc.shop.orders", 7), ("shopsrc.shop.orders", -1)])]
+    kept = {r["offset"] for r in apply_retention(spark.createDataFrame(rows, MESSAGE_SCHEMA),
+                                                 "2026-10-25T00:00:00Z").collect()}
+    assert kept == {0, 2, 4, 5}
