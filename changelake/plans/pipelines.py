@@ -150,11 +150,16 @@ def refresh_daily_stats(spark: SparkSession, source: str, target: str, location:
 def refresh_changed_days(spark: SparkSession, changes: DataFrame, batch: DataFrame, target: str) -> list:
     """Recompute statistics only for the UTC days of ``order_date`` that the
     new batch touches (the null day included) from all change rows, and
-    overwrite just those days.  Returns the touched days."""
-    days = [r[0] for r in batch.select(F.to_date("order_date").alias("d")).distinct().collect()]  # calendar days
-    touched = spark.createDataFrame([(d,) for d in days], "d date")
-    scoped = changes.join(F.broadcast(touched), F.to_date(changes["order_date"]).eqNullSafe(touched["d"]), "left_semi")
-    stats = analytics.daily_order_stats(scoped).withColumn(ingest.STATS_PARTITION, F.to_date("date"))
+    overwrite just those days.  The touched days (a list bounded by the
+    calendar) become a literal filter, which prunes the partitions of a
+    day-partitioned change-log table.  Returns the touched days."""
+    days = [r[0] for r in batch.select(F.to_date("order_date").alias("d")).distinct().collect()]
+    day = F.col(ingest.CHANGE_LOG_PARTITION) if ingest.CHANGE_LOG_PARTITION in changes.columns \
+        else F.to_date("order_date")
+    in_days = day.isin([d for d in days if d is not None])
+    if None in days:
+        in_days = in_days | day.isNull()
+    stats = analytics.daily_order_stats(changes.filter(in_days)).withColumn(ingest.STATS_PARTITION, F.to_date("date"))
     sinks.overwrite_partitions(stats, target)
     return days
 
