@@ -55,10 +55,12 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 
 def ingest_counts(messages: DataFrame, valid: DataFrame, written: DataFrame) -> DataFrame:
-    """One row: messages read, records valid, records written."""
-    return (messages.agg(F.count(F.lit(1)).alias("messages_read"))
-            .crossJoin(valid.agg(F.count(F.lit(1)).alias("records_valid")))
-            .crossJoin(written.agg(F.count(F.lit(1)).alias("records_written"))))
+    """One row: messages read, records valid, records written (three
+    scalar subqueries)."""
+    def n(df: DataFrame):
+        return df.select(F.count(F.lit(1))).scalar()
+    return messages.sparkSession.range(1).select(n(messages).alias("messages_read"), n(valid).alias("records_valid"),
+                                                 n(written).alias("records_written"))
 
 
 def captured_events(messages: DataFrame, field: str) -> DataFrame:

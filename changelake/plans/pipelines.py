@@ -196,9 +196,10 @@ def maintain_table(spark: SparkSession, name: str, at, partition_column: str = i
     compacted, removable, _ = maint.maintain_table(spark, name, partition_column, at, retention_days, target_bytes)
     files = maint.file_rows(spark.table(name)).agg(
         F.count(F.lit(1)).alias("data_files"), F.sum("bytes").alias("total_bytes"), F.sum("rows").alias("table_rows"))
-    return files.crossJoin(removable.agg(F.count(F.lit(1)).alias("removable_files"))).select(
+    removable_count = removable.select(F.count(F.lit(1))).scalar()
+    return files.select(
         F.col("table_rows").cast("long"), F.col("data_files").cast("long"), F.col("total_bytes").cast("long"),
-        F.col("removable_files").cast("long"))
+        removable_count.cast("long").alias("removable_files"))
 
 
 FLAT_WITH_CHANNEL = TableSpec(table="orders", columns=ORDERS.columns + (Col("channel", "text"),), keys=ORDERS.keys)

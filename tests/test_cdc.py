@@ -192,3 +192,10 @@ def test_retention_keeps_errors_longer(spark):
     kept = {r["offset"] for r in apply_retention(spark.createDataFrame(rows, MESSAGE_SCHEMA),
                                                  "2026-10-25T00:00:00Z").collect()}
     assert kept == {0, 2, 4, 5}
+
+
+def test_ingest_counts_of_three_frames(spark):
+    msgs = frame(spark, edge_case_messages())
+    valid = changes(spark)
+    row = analytics.ingest_counts(msgs, valid, valid.limit(3)).collect()[0]
+    assert (row["messages_read"], row["records_valid"], row["records_written"]) == (8, 5, 3)
