@@ -71,23 +71,32 @@ def file_inventory(spark: SparkSession, path: str, partition_column: str | None
     return per_file
 
 
-def live_files(spark: SparkSession, name: str) -> DataFrame:
-    """Files the table reads, from the catalog's file index."""
-    files = spark.table(name).inputFiles()
-    return spark.createDataFrame([(f,) for f in files], "file_path string").select(
-        _norm_path(F.col("file_path")).alias("file_path"))
+def read_folders(spark: SparkSession, name: str) -> DataFrame:
+    """Folders whose visible files the table reads: its registered partition
+    folders, or its location when unpartitioned.  One row per partition."""
+    location = sinks.table_location(spark, name).rstrip("/")
+    if sinks.partition_columns(spark, name):
+        specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        folders = [f"{location}/{p}" for p in specs]
+    else:
+        folders = [location]
+    return spark.createDataFrame([(f,) for f in folders], "folder string").select(
+        _norm_path(F.col("folder")).alias("folder"))
 
 
 def vacuum_candidates(spark: SparkSession, name: str, at, retention_days: float = 7.0) -> DataFrame:
     """Data files under the table's folder that the table does not read and
-    that were last modified before ``at`` minus the retention.  Files the
-    table reads never appear.  This only finds the files; removing them is
-    left to the operator of the storage."""
+    that were last modified before ``at`` minus the retention.  A catalog
+    table reads every visible file in its registered partition folders, so
+    the candidates are the listed files outside those folders (dropped
+    partitions, stray writes).  The listing is a distributed scan; only the
+    partition list passes through the driver.  This only finds the files;
+    removing them is left to the operator of the storage."""
     from changelake.functions.scalars import processing_time
     location = sinks.table_location(spark, name)
     cutoff = processing_time(at) - F.make_dt_interval(secs=F.lit(int(retention_days * 86400)))
-    return (list_files(spark, location)
-            .join(live_files(spark, name), "file_path", "left_anti")
+    listing = list_files(spark, location).withColumn("folder", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1))
+    return (listing.join(F.broadcast(read_folders(spark, name)), "folder", "left_anti")
             .filter(F.col("modified") < cutoff)
             .select("file_path", "bytes", "modified"))
 
