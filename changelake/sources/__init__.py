@@ -6,6 +6,7 @@ from changelake.sources.messages import (
     read_change_batch,
     read_change_stream,
     read_parquet,
+    read_source_table,
     read_table,
     route_topics,
     snapshot_events,
@@ -17,6 +18,7 @@ __all__ = [
     "read_change_batch",
     "read_change_stream",
     "read_parquet",
+    "read_source_table",
     "read_table",
     "route_topics",
     "snapshot_events",

@@ -124,6 +124,15 @@ def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return source, None
 
 
+def read_source_table(spark: SparkSession, url: str, table: str, key: str, lower: int, upper: int,
+                      partitions: int, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a source database table for an initial snapshot, split into
+    ``partitions`` parallel range reads on the numeric ``key`` (needs the
+    database's JDBC driver on the classpath)."""
+    return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper, numPartitions=partitions,
+                           properties=dict(properties or {}))
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
