@@ -310,8 +310,14 @@ def _in_days(col: str, days: list):
     return cond | F.col(col).isNull() if None in days else cond
 
 
+def seen_schema() -> T.StructType:
+    return T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                         T.StructField(STATS_PARTITION, T.DateType())])
+
+
 def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
-                       trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+                       trigger: dict | None = None, wait: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain daily order statistics from the envelope stream.
 
     Running state per (day, status, customer) lives in a partials table
@@ -319,16 +325,22 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
     partials into the days it touches (each partials row remembers the last
     batch applied to its day, so a replayed batch is skipped), then
     recomputes and overwrites only those days of the statistics table.
-    Late rows simply update their day."""
-    partials_name = f"{target}_partials"
-    tables.ensure_table(spark, partials_name, partials_schema(), f"{checkpoint.rstrip('/')}/group_state",
-                        [STATS_PARTITION])
+    Late rows simply update their day.  A table of counted messages
+    (partition, offset, day), also in the checkpoint folder, keeps a copy
+    of a message that reaches a later batch from being counted again; it is
+    appended after the partials, so a failure in between cannot lose a row."""
+    base = checkpoint.rstrip("/")
+    partials_name, seen_name = f"{target}_partials", f"{target}_seen"
+    tables.ensure_table(spark, partials_name, partials_schema(), f"{base}/group_state", [STATS_PARTITION])
+    tables.ensure_table(spark, seen_name, seen_schema(), f"{base}/counted", [STATS_PARTITION])
     tables.ensure_table(spark, target, stats_schema(), location, [STATS_PARTITION])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        delta = customer_partials(batch_changes(batch)).withColumn(STATS_PARTITION, F.to_date("date"))
+        rows = batch_changes(batch).withColumn(STATS_PARTITION, F.to_date("order_date"))
+        rows, rpath = tables.stage(not_yet_written(rows, seen_name, STATS_PARTITION), "new-rows")
+        delta = customer_partials(rows).withColumn(STATS_PARTITION, F.to_date("date"))
         delta, dpath = tables.stage(delta, "delta")
         days = [r[0] for r in delta.select(STATS_PARTITION).distinct().collect()]  # bounded by calendar days
         old = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
@@ -345,11 +357,14 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
             staged, spath = tables.stage(merged, "partials")
             tables.overwrite_partitions(staged, partials_name)
             tables.remove_own(spark, spath)
-        fresh = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
-        tables.overwrite_partitions(stats_from_partials(fresh), target)
+        if days:
+            fresh = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
+            tables.overwrite_partitions(stats_from_partials(fresh), target)
+        append_new_rows(rows.select("partition", "offset", STATS_PARTITION), seen_name, STATS_PARTITION)
         tables.remove_own(spark, dpath)
+        tables.remove_own(spark, rpath)
 
-    stream = read_change_stream(spark, source, topic_for(ORDERS))
+    stream = read_change_stream(spark, source, topic_for(ORDERS), max_files_per_trigger=max_files_per_trigger)
     return run_stream(stream, handle, checkpoint, trigger, wait)
 
 
