@@ -311,8 +311,9 @@ def _in_days(col: str, days: list):
 
 
 def seen_schema() -> T.StructType:
-    return T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-                         T.StructField(STATS_PARTITION, T.DateType())])
+    # partitioned by the topic partition: a batch adds one small file per topic partition, and the
+    # replay check prunes by partition and by the offset statistics of the files
+    return T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType())])
 
 
 def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
@@ -326,20 +327,20 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
     batch applied to its day, so a replayed batch is skipped), then
     recomputes and overwrites only those days of the statistics table.
     Late rows simply update their day.  A table of counted messages
-    (partition, offset, day), also in the checkpoint folder, keeps a copy
+    (partition, offset), also in the checkpoint folder, keeps a copy
     of a message that reaches a later batch from being counted again; it is
     appended after the partials, so a failure in between cannot lose a row."""
     base = checkpoint.rstrip("/")
     partials_name, seen_name = f"{target}_partials", f"{target}_seen"
     tables.ensure_table(spark, partials_name, partials_schema(), f"{base}/group_state", [STATS_PARTITION])
-    tables.ensure_table(spark, seen_name, seen_schema(), f"{base}/counted", [STATS_PARTITION])
+    tables.ensure_table(spark, seen_name, seen_schema(), f"{base}/counted", ["partition"])
     tables.ensure_table(spark, target, stats_schema(), location, [STATS_PARTITION])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         rows = batch_changes(batch).withColumn(STATS_PARTITION, F.to_date("order_date"))
-        rows, rpath = tables.stage(not_yet_written(rows, seen_name, STATS_PARTITION), "new-rows")
+        rows, rpath = tables.stage(not_yet_written(rows, seen_name), "new-rows")
         delta = customer_partials(rows).withColumn(STATS_PARTITION, F.to_date("date"))
         delta, dpath = tables.stage(delta, "delta")
         days = [r[0] for r in delta.select(STATS_PARTITION).distinct().collect()]  # bounded by calendar days
@@ -360,7 +361,7 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
         if days:
             fresh = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
             tables.overwrite_partitions(stats_from_partials(fresh), target)
-        append_new_rows(rows.select("partition", "offset", STATS_PARTITION), seen_name, STATS_PARTITION)
+        tables.append_table(rows.select("offset", "partition"), seen_name)
         tables.remove_own(spark, dpath)
         tables.remove_own(spark, rpath)
 
