@@ -60,3 +60,9 @@ def test_jobs_pin_utc_day_boundaries(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert days == {0}
+
+
+def test_command_line_lists_jobs():
+    from changelake.__main__ import jobs
+    names = jobs()
+    assert {"daily_order_stats", "latest_orders", "ingest_change_stream", "refresh_daily_stats"} <= set(names)
