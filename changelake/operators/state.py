@@ -91,10 +91,14 @@ def ordered_neighbors(df: DataFrame, key: str, order: str, bucket: str, cols: Se
 DEFAULT_BUCKET_OFFSETS = 1 << 20
 
 
+ORDER_VERSION_VALUES = ("customer_id", "order_date", "status", "total_amount", "shipping_address")
+
+
 def version_history(changes: DataFrame, key: str = "order_id",
                     compare: Sequence[str] = ("customer_id", "order_date", "status", "total_amount",
                                               "shipping_address", "operation", "event_time"),
-                    delete_op: str = "d", bucket_offsets: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
+                    delete_op: str = "d", bucket_offsets: int = DEFAULT_BUCKET_OFFSETS,
+                    values: Sequence[str] = ORDER_VERSION_VALUES) -> DataFrame:
     """Type-2 history: per key in offset order, drop rows equal to the row
     before them (re-sent or repeated copies), number the non-delete rows as
     versions and give each the interval until the next remaining change.
@@ -111,8 +115,7 @@ def version_history(changes: DataFrame, key: str = "order_id",
             .withColumn("_version", ~F.coalesce(F.col("operation") == delete_op, F.lit(False))))
     numbered = ordered_neighbors(kept, key, "offset", "_b", ["event_time"], count_flag="_version")
     return numbered.filter("_version").select(
-        key, F.col("_running").alias("version"), "customer_id", "order_date", "status", "total_amount",
-        "shipping_address", "operation", F.col("event_time").alias("valid_from"),
+        key, F.col("_running").alias("version"), *values, "operation", F.col("event_time").alias("valid_from"),
         F.col("_next.event_time").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
 
 

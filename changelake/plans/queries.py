@@ -332,3 +332,16 @@ def order_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return (joined.select("order_id", F.col("total_amount"), F.col("_s").cast("double").alias("lines_subtotal"),
                           F.coalesce("lines", F.lit(0)).alias("lines"), diff.alias("difference"))
             .filter(F.col("difference").isNull() | (F.col("difference") != 0)))
+
+
+PRODUCT_VERSION_VALUES = ("product_name", "category", "price", "stock_quantity", "updated_at")
+
+
+@utc_job
+def product_stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of products (name, category, price, stock) from the
+    products change topic.  One product carries a tenth of all events; the
+    bucketed neighbour windows spread its history over many tasks."""
+    compare = PRODUCT_VERSION_VALUES + ("created_at", "operation", "event_time")
+    return state.version_history(product_changes(spark, folder), "product_id", compare,
+                                 values=PRODUCT_VERSION_VALUES)

@@ -199,3 +199,12 @@ def test_ingest_counts_of_three_frames(spark):
     valid = changes(spark)
     row = analytics.ingest_counts(msgs, valid, valid.limit(3)).collect()[0]
     assert (row["messages_read"], row["records_valid"], row["records_written"]) == (8, 5, 3)
+
+
+def test_product_history_is_the_same_across_offset_buckets(spark, sf0001):
+    from changelake.plans.queries import PRODUCT_VERSION_VALUES, product_changes, product_stock_history
+    rows = product_changes(spark, sf0001)
+    compare = PRODUCT_VERSION_VALUES + ("created_at", "operation", "event_time")
+    many = state.version_history(rows, "product_id", compare, bucket_offsets=5, values=PRODUCT_VERSION_VALUES)
+    one = product_stock_history(spark, sf0001)
+    assert one.count() > 0 and one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
