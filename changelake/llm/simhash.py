@@ -112,27 +112,28 @@ def _links(nodes: DataFrame, distance: int, block: int) -> DataFrame:
     groups = keyed.join(shared, "key").select("key", F.explode(cells).alias("cell"), "bits", "node")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def linked(group: pd.DataFrame) -> list[tuple[int, int]]:
-            node = group["node"].to_numpy()
-            return [(max(node[i], node[j]), min(node[i], node[j])) for i, j in forest(group["bits"].to_numpy().view(np.uint64), distance)]
+        def links(cell: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
+            bits, node = map(np.concatenate, zip(*cell))
+            return [(max(node[i], node[j]), min(node[i], node[j])) for i, j in forest(bits, distance)]
 
-        held: list[pd.DataFrame] = []
+        held, last = [], None
         for batch in batches:
-            place = batch[["key", "a", "b"]].to_numpy()
-            cuts = np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1
-            parts = np.split(np.arange(len(batch)), cuts) if len(batch) else []
-            links: list[tuple[int, int]] = []
-            for at in parts:
-                part = batch.iloc[at[0]:at[-1] + 1]
-                if held and (held[-1][["key", "a", "b"]].iloc[-1].to_numpy() != place[at[0]]).any():
-                    links += linked(pd.concat(held))
+            place, found = batch[["key", "a", "b"]].to_numpy(), []
+            bits, node = batch["bits"].to_numpy().view(np.uint64), batch["node"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]).any(axis=1)])).tolist() if len(batch) else []
+            for start, stop in zip(starts, [*starts[1:], len(batch)]):
+                if held and tuple(place[start]) != last:
+                    found += links(held)
                     held = []
-                held.append(part)
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                held.append((bits[start:stop], node[start:stop]))
+                last = tuple(place[start])
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
         if held:
-            yield pd.DataFrame(linked(pd.concat(held)), columns=["a", "b"], dtype="int64")
+            yield pd.DataFrame(links(held), columns=["a", "b"], dtype="int64")
 
-    return (groups.select("key", "cell.a", "cell.b", "bits", "node").repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
+    # A set number of partitions: they hold few bytes but much work, so they must not be merged by size.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (groups.select("key", "cell.a", "cell.b", "bits", "node").repartition(tasks, "key", "a", "b").sortWithinPartitions("key", "a", "b")
             .mapInPandas(compare, "a bigint, b bigint").distinct())
 
 
