@@ -1,8 +1,8 @@
 """Token ids of whole texts with a ready-made tokenizer.
 
 Byte-pair merges never cross a pre-token, so a text can be cut into chunks
-that each hold whole pre-tokens; every distinct chunk is encoded once per
-worker and then looked up.
+that each hold whole pre-tokens.  Workers encode a chunk when they first meet it
+and then look it up for as long as it stays in use.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ _SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 LEADING_SPACE = rf" ?{_INK}+|{_SPACE}+(?!{_INK})|{_SPACE}+"
 BARE_WORDS = rf"{_INK}+"
 
-#: Characters of distinct chunks a worker keeps before it starts afresh.
-CACHE_CHARS = 3_000_000
+#: Characters of distinct chunks in each of a worker's two caches.
+CACHE_CHARS = 4_000_000
 
 
 class ChunkEncoder:
@@ -34,6 +34,7 @@ class ChunkEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._split = re.compile(chunk).findall
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # chunks move back from here when met again; the rest is forgotten
         self._held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -48,15 +49,16 @@ class ChunkEncoder:
             return b""
         if any(s in text for s in self._special):  # a special token's neighbours are cut differently
             return self._encode([text])[0]
+        if self._held > CACHE_CHARS:
+            self._ids, self._older, self._held = {}, self._ids, 0
         chunks, ids = self._split(text), self._ids
-        new = list({c for c in chunks if c not in ids})
-        if new:
-            if self._held > CACHE_CHARS:
-                ids.clear()
-                new, self._held = list(set(chunks)), 0
+        if missing := set(chunks).difference(ids):
+            found = {c: known for c in missing if (known := self._older.get(c)) is not None}
+            new = list(missing.difference(found))
+            ids.update(found)
             ids.update(zip(new, self._encode(new)))
-            self._held += sum(map(len, new))
-        return b"".join([ids[c] for c in chunks])
+            self._held += sum(map(len, missing))
+        return b"".join(map(ids.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
