@@ -14,6 +14,9 @@ _BASE64_RE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 # A plain decimal numeral: optional sign, digits, optional fraction.
 _DECIMAL_TEXT_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# Epoch seconds at which year 1 begins and year 9999 ends.
+FIRST_SECOND, END_SECOND = -62135596800, 253402300800
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -42,16 +45,18 @@ def change_key(name: str, envelope: str = "e") -> Column:
 
 
 def epoch_to_timestamp(col, unit: str = "ms", whole_seconds: bool = False) -> Column:
-    """Epoch number to a timestamp.  ``unit`` is ``s``, ``ms`` or ``us``."""
+    """Epoch number to a timestamp.  ``unit`` is ``s``, ``ms`` or ``us``.
+    Null for times outside the years 1 to 9999."""
     c = _c(col)
     if unit == "ms":
-        ts = F.timestamp_millis(c)
+        ts, per_second = F.timestamp_millis(c), 1000
     elif unit == "us":
-        ts = F.timestamp_micros(c)
+        ts, per_second = F.timestamp_micros(c), 1_000_000
     elif unit == "s":
-        ts = F.timestamp_seconds(c)
+        ts, per_second = F.timestamp_seconds(c), 1
     else:
         raise ValueError(f"unknown epoch unit {unit!r}")
+    ts = F.when((c >= FIRST_SECOND * per_second) & (c < END_SECOND * per_second), ts)
     return F.date_trunc("second", ts) if whole_seconds else ts
 
 

@@ -1,7 +1,9 @@
 """Aggregations over orders and message logs.
 
-All are single ``groupBy`` plans with partial (map-side) aggregation, so a
-hot key is reduced inside each map task before the shuffle.
+All are ``groupBy`` plans with partial (map-side) aggregation, so a hot key is
+reduced inside each map task before the shuffle.  Message reports remove copies
+of a message after reducing it to its id and the few values they need, so no
+payload is shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.scalars import day_bucket, is_json_object, payload_text
+from changelake.functions.scalars import day_bucket, epoch_to_timestamp, is_json_object, payload_text
+from changelake.sources.messages import MESSAGE_ID
 
 STATS_COLUMNS = ["date", "status", "order_count", "total_revenue", "avg_order_value", "unique_customers"]
 MONEY = T.DecimalType(10, 2)
@@ -68,7 +71,7 @@ def captured_events(messages: DataFrame, field: str) -> DataFrame:
     quoted field name.  Tombstones never mention it."""
     needle = f'"{field}"'
     text = payload_text("value")
-    return (messages.select("topic", F.coalesce(F.contains(text, F.lit(needle)), F.lit(False)).alias("m"))
+    return (messages.select(*MESSAGE_ID, F.coalesce(F.contains(text, F.lit(needle)), F.lit(False)).alias("m")).distinct()
             .groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("m").alias("mentioning")))
 
@@ -80,10 +83,11 @@ def change_counts_by_day(messages: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType())])
     parsed = F.from_json(payload_text("value"), schema)
     return (messages
-            .select(F.element_at(F.split("topic", r"\."), -1).alias("table_name"), parsed.alias("p"))
+            .select(*MESSAGE_ID, parsed.alias("p"))
             .filter(F.col("p.op").isNotNull())
-            .select("table_name",
-                    F.to_date(F.timestamp_millis("p.ts_ms")).alias("day"),
+            .distinct()
+            .select(F.element_at(F.split("topic", r"\."), -1).alias("table_name"),
+                    F.to_date(epoch_to_timestamp("p.ts_ms")).alias("day"),
                     F.col("p.op").alias("operation"))
             .groupBy("table_name", "day", "operation")
             .agg(F.count(F.lit(1)).alias("events")))
@@ -95,11 +99,12 @@ def delivery_latency_quantiles(messages: DataFrame, quantiles=(0.5, 0.95, 0.99),
     sketch keeps rank error within 1/accuracy of n."""
     text = payload_text("value")
     ts = F.from_json(text, T.StructType([T.StructField("ts_ms", T.LongType())]))["ts_ms"]
-    df = (messages.select("topic", "timestamp", ts.alias("ts_ms"))
+    df = (messages.select(*MESSAGE_ID, "timestamp", ts.alias("ts_ms"))
           .filter(F.col("ts_ms").isNotNull())
-          .select("topic",
-                  F.to_date(F.timestamp_millis("ts_ms")).alias("day"),
-                  (F.unix_millis("timestamp") - F.col("ts_ms")).alias("delay")))
+          .distinct()
+          .withColumn("committed", epoch_to_timestamp("ts_ms"))
+          .select("topic", F.to_date("committed").alias("day"),
+                  ((F.unix_micros("timestamp") - F.unix_micros("committed")) / 1000).alias("delay")))
     q = F.percentile_approx("delay", list(quantiles), accuracy)
     agg = df.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
     names = [f"p{int(round(x * 100))}_ms" for x in quantiles]
@@ -110,7 +115,7 @@ def heavy_keys(messages: DataFrame, k: int = 10) -> DataFrame:
     """Top-k message keys by message count per topic, ties at the k-th place
     kept.  The rank filter is planned as a window group limit, so each map
     task ships only its local top-k per topic."""
-    counts = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    counts = messages.select(*MESSAGE_ID, "key").distinct().groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     w = Window.partitionBy("topic").orderBy(F.col("messages").desc())
     ranked = counts.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
     # per-topic totals from the per-key counts: one row per topic, no second scan
@@ -138,7 +143,7 @@ def unknown_fields(messages: DataFrame, declared_top: list[str], declared_image:
     the unknown keys of every location are computed in one projection and
     only those are exploded, so the fan-out stays small."""
     text = payload_text("value")
-    base = messages.select("topic", "timestamp", text.alias("t")).filter(is_json_object(F.col("t")))
+    base = messages.select(*MESSAGE_ID, "timestamp", text.alias("t")).filter(is_json_object(F.col("t")))
 
     def unknown(location: str, keys, declared: list[str]):
         return F.struct(F.lit(location).alias("location"),
@@ -148,10 +153,11 @@ def unknown_fields(messages: DataFrame, declared_top: list[str], declared_image:
     if declared_image is not None:
         parts += [unknown(side, F.json_object_keys(F.get_json_object("t", f"$.{side}")), declared_image)
                   for side in images]
-    per_location = base.select("topic", "timestamp", F.explode(F.array(*parts)).alias("l"))
+    per_location = base.select(*MESSAGE_ID, "timestamp", F.explode(F.array(*parts)).alias("l"))
     return (per_location.filter(F.size("l.u") > 0)
-            .select("topic", F.col("l.location").alias("location"), F.explode("l.u").alias("field_name"),
+            .select(*MESSAGE_ID, F.col("l.location").alias("location"), F.explode("l.u").alias("field_name"),
                     "timestamp")
+            .distinct()
             .groupBy("topic", "location", "field_name")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen")))
@@ -160,7 +166,7 @@ def unknown_fields(messages: DataFrame, declared_top: list[str], declared_image:
 def message_accounting(classified: DataFrame) -> DataFrame:
     """Per partition: messages = change rows + tombstones + dead letters."""
     k = F.col("kind")
-    return (classified.groupBy("partition")
+    return (classified.select(*MESSAGE_ID, "kind").distinct().groupBy("partition")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(k == "change").alias("change_rows"),
                  F.count_if(k == "tombstone").alias("tombstones"),

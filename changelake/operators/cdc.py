@@ -82,7 +82,7 @@ def change_rows(
         else:
             out.append(_typed(spec, name, after).alias(name))
     out += [F.col(f"{ENVELOPE}.op").alias("operation"),
-            F.timestamp_millis(F.col(f"{ENVELOPE}.ts_ms")).alias("event_time")]
+            epoch_to_timestamp(F.col(f"{ENVELOPE}.ts_ms")).alias("event_time")]
     out += [F.col(k) for k in keep]
     if with_processed_time:
         out.append(processing_time(at).alias("processed_time"))

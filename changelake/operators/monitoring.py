@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.scalars import epoch_millis_of
+from changelake.functions.scalars import epoch_millis_of, processing_time
 from changelake.spec import DEAD_LETTER_TOPIC
 
 # Topic retention of the message log, in milliseconds: 7 days for change
@@ -44,8 +45,13 @@ def apply_retention(messages: DataFrame, at, retention_ms: Mapping[str, int] | N
     """Keep messages whose timestamp is at or after ``at`` minus their
     topic's retention (rows later than ``at`` are kept too)."""
     retention_ms = {DEAD_LETTER_TOPIC: ERROR_RETENTION_MS} if retention_ms is None else retention_ms
-    at_ms = epoch_millis_of(at)
-    r = F.lit(default_ms)
+    now = dt.datetime.fromtimestamp(epoch_millis_of(at) / 1000, dt.timezone.utc)
+
+    def oldest(ms: int):
+        return processing_time(now - dt.timedelta(milliseconds=ms))
+
+    kept = oldest(default_ms)
     for topic, ms in retention_ms.items():
-        r = F.when(F.col("topic") == topic, F.lit(ms)).otherwise(r)
-    return messages.filter(F.unix_millis("timestamp") >= F.lit(at_ms) - r)
+        kept = F.when(F.col("topic") == topic, oldest(ms)).otherwise(kept)
+    # the first filter compares with one literal, so the Parquet scan skips old row groups
+    return messages.filter(F.col("timestamp") >= oldest(max(default_ms, *retention_ms.values()))).filter(F.col("timestamp") >= kept)

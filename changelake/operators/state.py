@@ -1,7 +1,6 @@
 """Current state, point-in-time state and history from change rows.
 
-Latest-state reductions use ``max_by`` in a hash aggregate rather than a
-window, so partial aggregation collapses a heavily updated key inside each
+Latest-state reductions use ``max_by`` rather than a window, so partial aggregation collapses a heavily updated key inside each
 map task before the shuffle (one product may carry a tenth of all events).
 """
 
@@ -116,7 +115,7 @@ def version_history(changes: DataFrame, key: str = "order_id",
     numbered = ordered_neighbors(kept, key, "offset", "_b", ["event_time"], count_flag="_version")
     return numbered.filter("_version").select(
         key, F.col("_running").alias("version"), *values, "operation", F.col("event_time").alias("valid_from"),
-        F.col("_next.event_time").alias("valid_to"), F.col("_next").isNull().alias("is_current"))
+        F.col("_next.event_time").alias("valid_to"), F.col("_next.event_time").isNull().alias("is_current"))
 
 
 def status_transitions(versions: DataFrame, key: str = "order_id",

@@ -4,7 +4,7 @@ maintenance, composed from the operators and sinks."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,7 +47,7 @@ def _observed_rows(messages: DataFrame, spec: TableSpec, at):
     return rows, (read, valid)
 
 
-def reload_table(spark: SparkSession, source: str, topic: str, target: str, location: str,
+def reload_table(spark: SparkSession, source: str | Mapping[str, str], topic: str, target: str, location: str,
                  spec: TableSpec = ORDERS, at=None) -> IngestCounts | None:
     """Flat topic to a replaced table.  With no message the target is left
     untouched.  Creates the table if absent and raises if an existing one
@@ -66,7 +66,7 @@ def reload_table(spark: SparkSession, source: str, topic: str, target: str, loca
     return counts
 
 
-def export_parquet(spark: SparkSession, source: str, topic: str, path: str, spec: TableSpec = ORDERS,
+def export_parquet(spark: SparkSession, source: str | Mapping[str, str], topic: str, path: str, spec: TableSpec = ORDERS,
                    at=None) -> DataFrame | None:
     """Flat topic to a replaced Parquet folder; returns the folder's file
     inventory (path, size, rows).  An empty topic leaves the folder as is."""
@@ -78,7 +78,7 @@ def export_parquet(spark: SparkSession, source: str, topic: str, path: str, spec
     return maint.file_inventory(spark, path)
 
 
-def archive_raw(spark: SparkSession, source: str, topic: str, path: str, spec: TableSpec = ORDERS,
+def archive_raw(spark: SparkSession, source: str | Mapping[str, str], topic: str, path: str, spec: TableSpec = ORDERS,
                 start: dict | None = None, end: dict | None = None, files: int | None = None) -> int:
     """Land every message of the topic (optionally an offset range) with
     its wire-typed fields, broker timestamp and topic in an appended Parquet
@@ -93,34 +93,41 @@ def archive_raw(spark: SparkSession, source: str, topic: str, path: str, spec: T
     return int(obs.get["n"])
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def stored_offsets(spark: SparkSession, offsets_path: str) -> dict[int, int]:
     """Next start offset per partition from the append-only offsets log
     (one small row per partition and run)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(offsets_path)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, offsets_path):
         return {}
     df = spark.read.parquet(offsets_path)
     return {r[0]: r[1] for r in df.groupBy("partition").agg(F.max("next_offset")).collect()}
 
 
-def archive_raw_incremental(spark: SparkSession, source: str, topic: str, path: str, offsets_path: str,
+def archive_raw_incremental(spark: SparkSession, source: str | Mapping[str, str], topic: str, path: str, offsets_path: str,
                             spec: TableSpec = ORDERS) -> int:
     """Append only messages not archived before: each partition starts at
     its stored next offset and runs to the latest present; the next start
-    offsets are recorded after the write."""
+    offsets are recorded after the write.  A run that stopped between the two
+    leaves landed rows beyond the stored offsets; these are not landed again."""
     start = stored_offsets(spark, offsets_path)
     messages = bound_offsets(read_change_batch(spark, source, topic), start or None)
     if messages.isEmpty():
         return 0
     msgs, mpath = sinks.stage(distinct_messages(messages), "archive-input")
-    rows = cdc.land_raw(msgs, spec, RAW_COLUMNS)
-    sinks.append_parquet(rows, path)
+    new = msgs
+    if _exists(spark, path):
+        landed = bound_offsets(spark.read.parquet(path).select("topic", "partition", "offset"), start or None)
+        new = msgs.join(landed, ["topic", "partition", "offset"], "left_anti")
+    landing = Observation("archive-incremental")
+    sinks.append_parquet(cdc.land_raw(new, spec, RAW_COLUMNS).observe(landing, F.count(F.lit(1)).alias("n")), path)
     nxt = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
     sinks.append_parquet(nxt.coalesce(1), offsets_path)
-    n = msgs.count()
     sinks.remove_own(spark, mpath)
-    return n
+    return int(landing.get["n"])
 
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, target: str, location: str, spec: TableSpec = ORDERS,

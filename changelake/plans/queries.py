@@ -24,15 +24,16 @@ AUDIT_CLOCK = "2030-01-01T00:00:00Z"
 
 
 # -- shared inputs -----------------------------------------------------------
-def order_changes(spark: SparkSession, folder: str, at=None, keep=("partition", "offset")) -> DataFrame:
+def order_changes(spark: SparkSession, folder: str, at=None, keep=("partition", "offset"), dedupe: bool = True) -> DataFrame:
     """Change-log rows of the orders envelope topic: one per distinct
-    message that yields a key."""
-    return cdc.decode_changes(messages(spark, folder, topic=ORDERS_TOPIC), ORDERS, CHANGE_LOG_COLUMNS, at, keep)
+    message that yields a key.  Jobs that keep only each key's last change
+    need no ``dedupe``."""
+    return cdc.decode_changes(messages(spark, folder, topic=ORDERS_TOPIC), ORDERS, CHANGE_LOG_COLUMNS, at, keep, dedupe)
 
 
 @utc_job
-def table_changes(spark: SparkSession, folder: str, spec, with_processed_time: bool = False) -> DataFrame:
-    return cdc.decode_changes(messages(spark, folder, topic=topic_for(spec)), spec,
+def table_changes(spark: SparkSession, folder: str, spec, with_processed_time: bool = False, dedupe: bool = True) -> DataFrame:
+    return cdc.decode_changes(messages(spark, folder, topic=topic_for(spec)), spec, dedupe=dedupe,
                               with_processed_time=with_processed_time)
 
 
@@ -117,20 +118,18 @@ def flat_orders_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
 # -- accounting and monitoring -----------------------------------------------
 @utc_job
 def order_message_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC))
-    return analytics.message_accounting(cdc.classify_messages(msgs, ORDERS))
+    return analytics.message_accounting(cdc.classify_messages(messages(spark, folder, topic=ORDERS_TOPIC), ORDERS))
 
 
 @utc_job
 def captured_order_events(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.captured_events(distinct_messages(messages(spark, folder)), "order_id")
+    return analytics.captured_events(messages(spark, folder), "order_id")
 
 
 @utc_job
 def change_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     topics = [topic_for(s) for s in (ORDERS, CUSTOMERS, PRODUCTS, ORDER_ITEMS)]
-    msgs = distinct_messages(messages(spark, folder).filter(F.col("topic").isin(topics)))
-    return analytics.change_counts_by_day(msgs)
+    return analytics.change_counts_by_day(messages(spark, folder).filter(F.col("topic").isin(topics)))
 
 
 @utc_job
@@ -148,18 +147,18 @@ def retained_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 @utc_job
 def delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.delivery_latency_quantiles(distinct_messages(messages(spark, folder)))
+    return analytics.delivery_latency_quantiles(messages(spark, folder))
 
 
 @utc_job
 def heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.heavy_keys(distinct_messages(messages(spark, folder)), 10)
+    return analytics.heavy_keys(messages(spark, folder), 10)
 
 
 @utc_job
 def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
-    env = distinct_messages(messages(spark, folder, topic=ORDERS_TOPIC))
-    flat = distinct_messages(messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC))
+    env = messages(spark, folder, topic=ORDERS_TOPIC)
+    flat = messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC)
     cols = ORDERS.names
     return analytics.unknown_fields(env, ["before", "after", "op", "ts_ms"], cols).unionByName(
         analytics.unknown_fields(flat, cols, None))
@@ -167,7 +166,7 @@ def unknown_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 @utc_job
 def redelivered(spark: SparkSession, folder: str) -> DataFrame:
-    return state.redelivered_messages(distinct_messages(messages(spark, folder)))
+    return state.redelivered_messages(messages(spark, folder))
 
 
 @utc_job
@@ -264,13 +263,12 @@ def email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # -- state and history -------------------------------------------------------
 @utc_job
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return state.latest_state(order_changes(spark, folder, keep=("partition", "offset"))
-                              .drop("processed_time"))
+    return state.latest_state(order_changes(spark, folder, dedupe=False).drop("processed_time"))
 
 
 @utc_job
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return state.state_as_of(order_changes(spark, folder).drop("processed_time"), "2026-10-01T00:00:00Z")
+    return state.state_as_of(order_changes(spark, folder, dedupe=False).drop("processed_time"), "2026-10-01T00:00:00Z")
 
 
 @utc_job
@@ -289,7 +287,7 @@ CUSTOMER_STATE_COLUMNS = ["customer_id", "email", "first_name", "last_name", "ph
 
 @utc_job
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return state.latest_state(customer_changes(spark, folder), "customer_id", CUSTOMER_STATE_COLUMNS)
+    return state.latest_state(table_changes(spark, folder, CUSTOMERS, dedupe=False), "customer_id", CUSTOMER_STATE_COLUMNS)
 
 
 @utc_job
@@ -313,7 +311,7 @@ ITEM_STATE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "un
 def latest_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Current order lines from the order-items change topic, deleted lines
     removed."""
-    return state.latest_state(order_item_changes(spark, folder), "order_item_id", ITEM_STATE_COLUMNS)
+    return state.latest_state(table_changes(spark, folder, ORDER_ITEMS, dedupe=False), "order_item_id", ITEM_STATE_COLUMNS)
 
 
 @utc_job

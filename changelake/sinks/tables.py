@@ -201,9 +201,7 @@ def delete_where(spark: SparkSession, target: str, predicate: Column, partition_
     cols = [c for c in table_columns(spark, target) if c != partition_column]
     nulls = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS `{c}`" for c in cols)
     for d in empty:
-        spec = f"`{partition_column}` = '{d}'" if d is not None else None
-        if spec is None:
-            continue
+        spec = f"`{partition_column}` = " + (f"'{d}'" if d is not None else "null")
         spark.sql(f"INSERT OVERWRITE TABLE {_quote(target)} PARTITION ({spec}) SELECT {nulls} WHERE false")
         spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.refreshTable(target)

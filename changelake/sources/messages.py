@@ -3,12 +3,13 @@
 A message frame has the columns a Kafka reader returns:
 ``key binary, value binary, topic string, partition int, offset bigint,
 timestamp timestamp``.  Offline the same columns are read from Parquet, as a
-batch or as a file stream; with ``kafka_servers`` the Kafka source is used
-(it needs the Kafka connector on the classpath).
+batch or as a file stream.  Given Kafka reader options instead of a path, the
+Kafka source is used (it needs the Kafka connector on the classpath).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,27 +39,35 @@ def _topics_filter(df: DataFrame, topics) -> DataFrame:
     return df.filter(F.col("topic").isin(list(topics)))
 
 
+def kafka_options(source: Mapping[str, str], topics: str | Iterable[str] | None,
+                  start: Mapping[int, int] | None = None, end: Mapping[int, int] | None = None) -> dict[str, str]:
+    """Options of a Kafka read: those given plus the topics and, for one
+    topic, its offset bounds, which must name every partition."""
+    names = [topics] if isinstance(topics, str) else list(topics or [])
+    options = dict(source) | ({"subscribe": ",".join(names)} if names else {})
+    for option, offsets in (("startingOffsets", start), ("endingOffsets", end)):
+        if offsets:
+            if len(names) != 1:
+                raise ValueError("offset bounds need exactly one topic")
+            options[option] = json.dumps({names[0]: {str(p): int(o) for p, o in offsets.items()}})
+    return options
+
+
 def read_change_batch(
     spark: SparkSession,
-    source: str,
+    source: str | Mapping[str, str],
     topics: str | Iterable[str] | None = None,
     start: Mapping[int, int] | None = None,
     end: Mapping[int, int] | None = None,
-    kafka_servers: str | None = None,
 ) -> DataFrame:
     """Bounded read of a message log, earliest to latest by default.
 
+    ``source`` is a Parquet path, or the options of Spark's Kafka reader
+    (``kafka.bootstrap.servers``, security settings, ``minPartitions``, ...).
     ``start``/``end`` map a partition to its first offset (inclusive) and last
-    offset (exclusive), as Kafka's ``startingOffsets``/``endingOffsets`` do.
-    Offline the bounds become a filter that Parquet pushes down."""
-    if kafka_servers:
-        reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                  .option("subscribe", source if topics is None else ",".join([topics] if isinstance(topics, str) else topics)))
-        if start:
-            reader = reader.option("startingOffsets", _kafka_offsets(source, start))
-        if end:
-            reader = reader.option("endingOffsets", _kafka_offsets(source, end))
-        return reader.load().select(*MESSAGE_COLUMNS)
+    offset (exclusive).  For Parquet they become a filter that is pushed down."""
+    if isinstance(source, Mapping):
+        return spark.read.format("kafka").options(**kafka_options(source, topics, start, end)).load().select(*MESSAGE_COLUMNS)
     df = _topics_filter(spark.read.schema(MESSAGE_SCHEMA).parquet(source), topics)
     return bound_offsets(df, start, end)
 
@@ -83,27 +92,20 @@ def bound_offsets(df: DataFrame, start: Mapping[int, int] | None = None,
     return df
 
 
-def _kafka_offsets(topic: str, offsets: Mapping[int, int]) -> str:
-    import json
-    return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
-
-
 def read_change_stream(
     spark: SparkSession,
-    source: str,
+    source: str | Mapping[str, str],
     topics: str | Iterable[str] | None = None,
-    kafka_servers: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Unbounded read of a message log from the earliest message."""
-    if kafka_servers:
-        reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                  .option("startingOffsets", "earliest"))
-        reader = reader.option("subscribe", ",".join([topics] if isinstance(topics, str) else (topics or [source])))
+    """Unbounded read of a message log from the earliest message.  ``source``
+    is a folder or Kafka reader options, as in ``read_change_batch``."""
+    if isinstance(source, Mapping):
+        options = {"startingOffsets": "earliest"} | kafka_options(source, topics)
         if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        return reader.load().select(*MESSAGE_COLUMNS)
+            options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        return spark.readStream.format("kafka").options(**options).load().select(*MESSAGE_COLUMNS)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,7 +14,7 @@ batches, so no unbounded de-duplication state is kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +139,9 @@ def stream_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFram
     return run_stream(stream, skip_if_empty(write), checkpoint, trigger, wait)
 
 
-def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
+def ingest_stream(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str,
                   spec: TableSpec = ORDERS, topic: str | None = None, trigger: dict | None = None,
-                  kafka_servers: str | None = None, wait: bool = True,
+                  wait: bool = True,
                   max_files_per_trigger: int | None = None,
                   max_offsets_per_trigger: int | None = None) -> StreamingQuery:
     """Envelope stream to the day-partitioned change-log table, one row per
@@ -155,16 +155,16 @@ def ingest_stream(spark: SparkSession, source: str, target: str, checkpoint: str
             return
         append_new_rows(with_order_day(batch_changes(batch, spec)), target, CHANGE_LOG_PARTITION)
 
-    stream = read_change_stream(spark, source, topic, kafka_servers, max_files_per_trigger, max_offsets_per_trigger)
+    stream = read_change_stream(spark, source, topic, max_files_per_trigger, max_offsets_per_trigger)
     return run_stream(stream, handle, checkpoint, trigger, wait)
 
 
-def resume_stream(spark: SparkSession, source: str, target: str, checkpoint: str, location: str, **kw) -> StreamingQuery:
+def resume_stream(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str, **kw) -> StreamingQuery:
     """Continue the ingest from the offsets its checkpoint last committed."""
     return ingest_stream(spark, source, target, checkpoint, location, **kw)
 
 
-def ingest_with_dead_letters(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
+def ingest_with_dead_letters(spark: SparkSession, source: str | Mapping[str, str], target: str, quarantine: str, checkpoint: str,
                              location: str, quarantine_location: str, spec: TableSpec = ORDERS,
                              trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
     """One stream, two sinks: change rows to the change log and dead letters
@@ -204,6 +204,8 @@ def state_schema(spec: TableSpec = ORDERS) -> T.StructType:
 
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+#: Range buckets there can be; beyond them, ranges share buckets.
+RANGE_BUCKETS = 4096
 
 
 def key_bucket(key: str, buckets: int | None = None, width: int | None = DEFAULT_BUCKET_WIDTH):
@@ -212,7 +214,7 @@ def key_bucket(key: str, buckets: int | None = None, width: int | None = DEFAULT
     touches few buckets and its merge rewrites only those.  Hash buckets
     (``buckets`` given, ``width`` None) spread arbitrary keys evenly."""
     if width:
-        return F.floor(F.col(key) / F.lit(width)).cast("int")
+        return F.pmod(F.floor(F.col(key) / F.lit(width)), F.lit(RANGE_BUCKETS)).cast("int")
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
@@ -241,7 +243,7 @@ def ensure_state_table(spark: SparkSession, target: str, location: str) -> None:
     tables.ensure_table(spark, target, state_schema(), location, [STATE_BUCKET])
 
 
-def stream_latest_state(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
+def stream_latest_state(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str,
                         buckets: int | None = None, trigger: dict | None = None, wait: bool = True,
                         width: int | None = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
     """Keep a current-state orders table up to date from the envelope
@@ -273,7 +275,7 @@ def partials_schema() -> T.StructType:
         T.StructField("date", T.TimestampType()), T.StructField("status", T.StringType()),
         T.StructField("customer_id", T.LongType()), T.StructField("rows", T.LongType()),
         T.StructField("amount_sum", MONEY), T.StructField("amount_n", T.LongType()),
-        T.StructField("batch_id", T.LongType()), T.StructField(STATS_PARTITION, T.DateType())])
+        T.StructField("batch", T.StringType()), T.StructField(STATS_PARTITION, T.DateType())])
 
 
 def stats_schema() -> T.StructType:
@@ -316,7 +318,7 @@ def seen_schema() -> T.StructType:
     return T.StructType([T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType())])
 
 
-def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint: str, location: str,
+def stream_daily_stats(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str,
                        trigger: dict | None = None, wait: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain daily order statistics from the envelope stream.
@@ -339,22 +341,24 @@ def stream_daily_stats(spark: SparkSession, source: str, target: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        # batch numbers start anew with each checkpoint, so the query's id belongs to a batch's name
+        this_batch = f"{spark.read.text(f'{base}/metadata').first()[0]} {batch_id}"
         rows = batch_changes(batch).withColumn(STATS_PARTITION, F.to_date("order_date"))
         rows, rpath = tables.stage(not_yet_written(rows, seen_name), "new-rows")
         delta = customer_partials(rows).withColumn(STATS_PARTITION, F.to_date("date"))
         delta, dpath = tables.stage(delta, "delta")
         days = [r[0] for r in delta.select(STATS_PARTITION).distinct().collect()]  # bounded by calendar days
         old = spark.table(partials_name).filter(_in_days(STATS_PARTITION, days))
-        done = {r[0] for r in old.filter(F.col("batch_id") == batch_id).select(STATS_PARTITION).distinct().collect()}
+        done = {r[0] for r in old.filter(F.col("batch") == this_batch).select(STATS_PARTITION).distinct().collect()}
         todo = [d for d in days if d not in done]
         if todo:
             keys = ["date", "status", "customer_id"]
-            both = (old.filter(_in_days(STATS_PARTITION, todo)).drop("batch_id")
+            both = (old.filter(_in_days(STATS_PARTITION, todo)).drop("batch")
                     .unionByName(delta.filter(_in_days(STATS_PARTITION, todo))))
             merged = (both.groupBy(*[F.col(k) for k in keys], STATS_PARTITION)
                       .agg(F.sum("rows").cast("long").alias("rows"), F.sum("amount_sum").cast(MONEY).alias("amount_sum"),
                            F.sum("amount_n").cast("long").alias("amount_n"))
-                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+                      .withColumn("batch", F.lit(this_batch)))
             staged, spath = tables.stage(merged, "partials")
             tables.overwrite_partitions(staged, partials_name)
             tables.remove_own(spark, spath)

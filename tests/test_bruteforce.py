@@ -198,7 +198,7 @@ def test_latency_quantiles_within_rank_tolerance(spark, sf001):
         day = dt.datetime.fromtimestamp(ts / 1000, dt.timezone.utc).date()
         stamp = m["timestamp"].astimezone(dt.timezone.utc) if m["timestamp"].tzinfo else m["timestamp"].replace(
             tzinfo=dt.timezone.utc)
-        delays[(m["topic"], day)].append(int(stamp.timestamp() * 1000) - ts)
+        delays[(m["topic"], day)].append(((stamp - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1) - 1000 * ts) / 1000)
     got = {(r["topic"], r["day"]): r for r in q.delivery_latency(spark, sf001).collect()}
     assert got.keys() == delays.keys()
     for k, ds in delays.items():
