@@ -47,13 +47,26 @@ def file_rows(df: DataFrame, partition_column: str | None = None) -> DataFrame:
     return df.select(*cols).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose names start with ``_`` or ``.``, where writers stage files; also those
+    nested in them.  Other folders are not searched, so few names reach Spark's driver."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found, level = [], [path]
+    while level:
+        inside = [s for p in level for depth in ("", "/*", "/*/*")[:1 if p == path else 3]
+                  for s in fs.globStatus(hadoop.Path(f"{p}{depth}/[_.]*")) or []]
+        level = sorted({s.getPath().toString() for s in inside if s.isDirectory()} - set(found))
+        found += level
+    return found
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files under a folder that readers see (hidden ``_``/``.`` names
-    are skipped), with size and modification time."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-               .select(_norm_path(F.col("path")).alias("file_path"), F.col("length").alias("bytes"),
-                       F.col("modificationTime").alias("modified")))
-    return listing
+    """Files under a folder, those in hidden folders included, with size and
+    modification time.  ``_file`` is the path as a scan's metadata has it."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([path, *_hidden_folders(spark, path)])
+            .select(_norm_path(F.col("path")).alias("file_path"), F.col("length").alias("bytes"),
+                    F.col("modificationTime").alias("modified"), _norm_path(F.col("_metadata.file_path")).alias("_file")))
 
 
 def file_inventory(spark: SparkSession, path: str, partition_column: str | None = None,
@@ -71,34 +84,17 @@ def file_inventory(spark: SparkSession, path: str, partition_column: str | None
     return per_file
 
 
-def read_folders(spark: SparkSession, name: str) -> DataFrame:
-    """Folders whose visible files the table reads: its registered partition
-    folders, or its location when unpartitioned.  One row per partition."""
-    location = sinks.table_location(spark, name).rstrip("/")
-    if sinks.partition_columns(spark, name):
-        specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-        folders = [f"{location}/{p}" for p in specs]
-    else:
-        folders = [location]
-    return spark.createDataFrame([(f,) for f in folders], "folder string").select(
-        _norm_path(F.col("folder")).alias("folder"))
-
-
 def vacuum_candidates(spark: SparkSession, name: str, at, retention_days: float = 7.0) -> DataFrame:
-    """Data files under the table's folder that the table does not read and
-    that were last modified before ``at`` minus the retention.  A catalog
-    table reads every visible file in its registered partition folders, so
-    the candidates are the listed files outside those folders (dropped
-    partitions, stray writes).  The listing is a distributed scan; only the
-    partition list passes through the driver.  This only finds the files;
-    removing them is left to the operator of the storage."""
+    """Files under the table's folder that the table does not read and that
+    were last modified before ``at`` minus the retention: replaced or dropped
+    partitions, and leftovers of staged or failed writes.  Files without rows
+    count as not read.  This only finds the files; removing them is left to
+    the operator of the storage."""
     from changelake.functions.scalars import processing_time
-    location = sinks.table_location(spark, name)
     cutoff = processing_time(at) - F.make_dt_interval(secs=F.lit(int(retention_days * 86400)))
-    listing = list_files(spark, location).withColumn("folder", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1))
-    return (listing.join(F.broadcast(read_folders(spark, name)), "folder", "left_anti")
-            .filter(F.col("modified") < cutoff)
-            .select("file_path", "bytes", "modified"))
+    live = spark.table(name).select(_norm_path(F.col("_metadata.file_path")).alias("_file")).distinct()
+    return (list_files(spark, sinks.table_location(spark, name)).filter(F.col("modified") < cutoff)
+            .join(live, "_file", "left_anti").select("file_path", "bytes", "modified"))
 
 
 def partition_files(spark: SparkSession, name: str, partition_column: str) -> DataFrame:
@@ -110,8 +106,8 @@ def partition_files(spark: SparkSession, name: str, partition_column: str) -> Da
 
 def compact(spark: SparkSession, name: str, partition_column: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Bin-pack each partition that holds two or more files below the target
-    size into as few files as its size needs.  The rewrite is staged first
-    and swapped in with a dynamic partition overwrite; rows do not change.
+    size into as few files as its size needs.  Rows do not change, and readers
+    never miss or double one (see ``swap_partitions``).
     Returns per partition: files_before, files_after, rows."""
     per_file = file_rows(spark.table(name), partition_column)
     # One row per partition: bounded by the table's partition count.
@@ -126,18 +122,13 @@ def compact(spark: SparkSession, name: str, partition_column: str, target_bytes:
         cond = F.col(partition_column).isin([d for d in days if d is not None])
         if None in days:
             cond = cond | F.col(partition_column).isNull()
-        rows = spark.table(name).filter(cond)
-        k = F.lit(todo.get(None, 1))
-        for p, n in todo.items():
-            if p is not None and n > 1:
-                k = F.when(F.col(partition_column) == F.lit(p), F.lit(n)).otherwise(k)
-        slot = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), k)
-        staged, path = sinks.stage(rows.withColumn("_slot", slot), "compact")
-        # keep the planned files per partition: no rebalancing of the packed layout
-        sinks.overwrite_partitions(staged.repartition(max(1, sum(todo.values())), partition_column, "_slot")
-                                   .drop("_slot"), name, cluster=False)
-        sinks.remove_own(spark, path)
-        spark.catalog.refreshTable(name)
+        table = spark.table(name)
+        planned = spark.createDataFrame(list(todo.items()), T.StructType([
+            T.StructField("_p", table.schema[partition_column].dataType), T.StructField("_files", T.IntegerType())]))
+        rows = table.filter(cond).join(F.broadcast(planned), F.col(partition_column).eqNullSafe(F.col("_p")))
+        slot = F.pmod(F.xxhash64(*table.columns), F.col("_files"))
+        packed = rows.withColumn("_slot", slot).repartition(max(1, sum(todo.values())), partition_column, "_slot")
+        sinks.swap_partitions(packed.select(*table.columns), name, partition_column, days)
     after = {r["_p"]: r["files"] for r in partition_files(spark, name, partition_column).collect()}
     out = [(None if r["_p"] is None else str(r["_p"]), int(r["files_before"]), int(after.get(r["_p"], 0)),
             int(r["rows"])) for r in plan]

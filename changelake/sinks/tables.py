@@ -11,6 +11,7 @@ writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,6 +147,25 @@ def remove_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def _partition(column: str, value) -> str:
+    return f"PARTITION (`{column}` = " + ("null)" if value is None else f"'{value}')")
+
+
+def swap_partitions(rows: DataFrame, name: str, column: str, values: Sequence) -> None:
+    """Give the partitions ``values`` (dates, numbers or plain words) the content ``rows``, without a gap.
+
+    The rows are written to a new folder inside the table's, then each
+    partition is pointed at its part, so a reader finds either the old files
+    or the new ones.  The old files stay until they are vacuumed."""
+    spark = rows.sparkSession
+    folder = f"{table_location(spark, name).rstrip('/')}/_rewritten/{uuid.uuid4().hex}"
+    rows.write.partitionBy(column).parquet(folder)
+    for v in values:
+        part = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+        spark.sql(f"ALTER TABLE {_quote(name)} {_partition(column, v)} SET LOCATION '{folder}/{column}={part}'")
+    spark.catalog.refreshTable(name)
+
+
 def one_row_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Per key the row with the greatest ``order_by`` (ties: any one)."""
     others = [c for c in rows.columns if c not in keys]
@@ -177,33 +197,30 @@ def delete_where(spark: SparkSession, target: str, predicate: Column, partition_
     """Delete rows where ``predicate`` is true (a null predicate keeps the
     row) and return how many were removed.
 
-    Only partitions holding a matching row are rewritten: their kept rows
-    are staged first, then swapped in with a dynamic partition overwrite;
-    a partition left without rows is overwritten empty and dropped from the
-    catalog.  The table is never left empty by a failure before the swap."""
+    Only partitions holding a matching row are rewritten, and readers never
+    miss a kept row (see ``swap_partitions``).  A partition left without rows
+    is dropped from the catalog and its folder emptied, so that later appends
+    bring no deleted row back."""
     table = spark.table(target)
     hit = F.coalesce(predicate, F.lit(False))
-    affected = table.filter(hit).select(partition_column).distinct()
-    # The affected-partition list is bounded by the number of partitions.
-    days = [r[0] for r in affected.collect()]
-    if not days:
-        return 0
-    in_affected = F.col(partition_column).isin([d for d in days if d is not None])
-    if None in days:
-        in_affected = in_affected | F.col(partition_column).isNull()
-    before = table.filter(in_affected).count()
-    kept, path = stage(table.filter(in_affected & ~hit), "delete")
-    kept_days = {r[0] for r in kept.select(partition_column).distinct().collect()}
-    after = kept.count()
-    if after:
-        overwrite_partitions(kept, target)
-    empty = [d for d in days if d not in kept_days]
+    # One row per partition: bounded by the table's partition count.
+    found = (table.groupBy(partition_column).agg(F.count_if(hit).alias("hits"), F.count(F.lit(1)).alias("rows"))
+             .where("hits > 0").collect())
+    partly = [r[0] for r in found if r["hits"] < r["rows"]]
+    if partly:
+        affected = F.col(partition_column).isin([d for d in partly if d is not None])
+        if None in partly:
+            affected = affected | F.col(partition_column).isNull()
+        kept = table.filter(affected & ~hit).hint("rebalance", partition_column)
+        swap_partitions(kept, target, partition_column, partly)
     cols = [c for c in table_columns(spark, target) if c != partition_column]
     nulls = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS `{c}`" for c in cols)
-    for d in empty:
-        spec = f"`{partition_column}` = " + (f"'{d}'" if d is not None else "null")
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(target)} PARTITION ({spec}) SELECT {nulls} WHERE false")
-        spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS PARTITION ({spec})")
+    for r in found:
+        if r["hits"] == r["rows"]:
+            part = _partition(partition_column, r[0])
+            # Dropped first: the overwrite then empties the default folder, also if the partition lay elsewhere.
+            spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(target)} {part} SELECT {nulls} WHERE false")
+            spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
     spark.catalog.refreshTable(target)
-    remove_own(spark, path)
-    return before - after
+    return sum(r["hits"] for r in found)
