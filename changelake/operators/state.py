@@ -131,6 +131,21 @@ def status_transitions(versions: DataFrame, key: str = "order_id",
             .groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per current customer: number of orders, revenue and last order date.
+
+    Customers without orders count 0 orders and 0 revenue; orders of unknown
+    customers count for nobody.  Orders are added up before the join, so a
+    customer with many of them is no burden, and as decimals, so the sum does
+    not depend on their order."""
+    totals = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("total_amount").cast("decimal(10,2)")).alias("revenue"),
+                   F.max("order_date").alias("last_order_date")))
+    return (customers.select("customer_id").join(totals, "customer_id", "left")
+            .select("customer_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("live_orders"),
+                    F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("total_revenue"), "last_order_date"))
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Keep the first copy (smallest offset) of messages equal in topic,
     partition, key and value; null equals null.  One hash aggregate with a

@@ -290,6 +290,12 @@ def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     return state.latest_state(table_changes(spark, folder, CUSTOMERS, dedupe=False), "customer_id", CUSTOMER_STATE_COLUMNS)
 
 
+@utc_job
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Live orders, revenue and last order date of every current customer."""
+    return state.order_summary(latest_customers(spark, folder), latest_orders(spark, folder))
+
+
 @utc_job
 def latest_product_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Current stock and price per product, with its number of changes.

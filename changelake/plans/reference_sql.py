@@ -78,4 +78,8 @@ def reference_sql() -> dict[str, str]:
             out[name] = rows
         else:
             out[name] = f"WITH {view} AS (\n{rows}\n)\n{_strip_comments((SQL_DIR / body_file).read_text())}"
+    views = {"change_rows": "order_change_rows.sql", "live_orders": "live_orders.sql",
+             "customer_change_rows": "customer_change_rows.sql", "live_customers": "live_customers.sql"}
+    both = ",\n".join(f"{view} AS (\n{_strip_comments((SQL_DIR / f).read_text())}\n)" for view, f in views.items())
+    out["customer_order_summary"] = f"WITH {both}\n{_strip_comments((SQL_DIR / 'customer_order_summary.sql').read_text())}"
     return out

@@ -53,6 +53,7 @@ CHANGE_ROW_QUERIES = {
     "product_changes": q.product_changes,
     "order_item_changes": q.order_item_changes,
     "latest_customers": q.latest_customers,
+    "customer_order_summary": q.customer_order_summary,
     "latest_product_stock": q.latest_product_stock,
 }
 
