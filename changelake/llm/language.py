@@ -92,7 +92,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     picked = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("k").distinct()
     rows = (labelled.select(F.col(key).alias("k"), F.col(lang).alias("lang"), F.col(text).alias("text"))
             .where("lang is not null").join(F.broadcast(picked), "k")  # at most per_language keys a language
-            .select("lang", packed_counts("text").alias("v")).where("v is not null").collect())
+            .select("lang", packed_counts.asNondeterministic()("text").alias("v"))  # or the filter would run it on all texts, before the join
+            .where("v is not null").collect())
     if not rows:
         return LanguageModel([], np.zeros((0, PLACES), np.float32), np.ones(PLACES, np.float32), 0.0)
     labels = np.array([r.lang for r in rows])
