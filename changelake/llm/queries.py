@@ -65,9 +65,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer every document is to the ones labelled good than to the corpus as a whole."""
-    good = _table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("__good"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")  # labels grow with documents
-    return lm_score.score(docs, "__good")
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return lm_score.score(_table(spark, folder, "documents"), good)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

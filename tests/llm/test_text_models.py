@@ -1,6 +1,7 @@
 """Language, quality, language-model scores and token counts on small, made-up texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -66,11 +67,39 @@ def test_target_texts_score_higher(spark):
     assert lm_score.score(docs.limit(0), "good").count() == 0
 
 
-def test_bigram_loss_leaves_out_own_counts():
-    own, rest = np.array([1, 2, 1, 3]), np.array([2, 2, 3, 1, 2])
-    counts = [np.bincount(np.concatenate([lm_score._pairs(x, 4) for x in part]), minlength=16).reshape(4, 4) for part in ([own, rest], [rest])]
-    with_own, without = map(lm_score.Bigrams, counts)
-    assert np.isclose(with_own.loss(own, True), without.loss(own, False))
+def plain_loss(text, others, vocabulary):
+    """Loss of a text under a bigram model counted over the other texts, word by word."""
+    pairs, before, single = Counter(), Counter(), Counter()
+    for t in others:
+        w = t.split()
+        pairs.update(zip([None, *w], w))
+        before.update([None, *w] if w else [])
+        single.update(w)
+    total, w, s = sum(single.values()), text.split(), lm_score.SMOOTHING
+    return -np.mean([np.log((pairs[a, b] + s * (single[b] + 1) / (total + vocabulary)) / (before[a] + s)) for a, b in zip([None, *w], w)])
+
+
+def test_losses_match_models_counted_without_the_text(spark):
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts(ENGLISH, 40, 7) + ["the the the", "once", ""])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, good boolean")
+    found = {r.doc_id: r for r in lm_score.score(docs, "good").collect()}
+    named = spark.createDataFrame([(i,) for i, _, good in rows if good] + [(0,), (None,), (9999,)], "doc_id bigint")  # repeated, null and unknown keys too
+    assert {r.doc_id: r for r in lm_score.score(docs, named).collect()} == found
+    vocabulary = len({w for _, t, _ in rows for w in t.split()})
+    for i, text, _ in rows[:-1]:
+        others = [r for r in rows if r[0] != i]
+        assert np.isclose(found[i].background_loss, plain_loss(text, [t for _, t, _ in others], vocabulary))
+        assert np.isclose(found[i].target_loss, plain_loss(text, [t for _, t, good in others if good], vocabulary))
+        assert np.isclose(found[i].score, found[i].background_loss - found[i].target_loss)
+
+
+def test_rare_words_count(spark):
+    """2,000 words are more frequent than the two topics' words, which alone tell the last two texts apart."""
+    frequent = " ".join(f"w{i}" for i in range(2000))
+    rows = [(i, frequent, i % 2 == 0) for i in range(20)] + [(20 + i, "w1 copper w2", True) for i in range(5)] + [(30 + i, "w1 velvet w2", False) for i in range(5)]
+    rows += [(40, "w3 copper w4", False), (41, "w3 velvet w4", False)]
+    found = {r.doc_id: r.score for r in lm_score.score(spark.createDataFrame(rows, "doc_id bigint, text string, good boolean"), "good").collect()}
+    assert found[40] > found[41] + 0.1
 
 
 def fewest_of_best(word, pieces, byte):
