@@ -23,6 +23,8 @@ from pyspark.sql.window import Window
 PLACES = 4096
 #: Labelled texts per language the centroids are fitted on (8 KB each on Spark's driver).
 SAMPLE_PER_LANGUAGE = 500
+#: From so many distinct trigrams on, a text counts as long: its cosine hardly depends on chance.
+LONG = 64
 UNDETERMINED = "und"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -47,12 +49,16 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def _is_long(counts: np.ndarray) -> np.ndarray:
+    return (counts > 0).sum(axis=1) >= LONG
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]  # one per centroid
     centroids: np.ndarray
     idf: np.ndarray
-    least_cosine: float  # texts below it are rejected
+    least_cosine: tuple[float, float]  # short and long texts below it are rejected
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row of log counts: index of the nearest centroid, and its cosine."""
@@ -60,6 +66,10 @@ class LanguageModel:
         best = cosine.argmax(axis=1)
         return best, np.clip(cosine[np.arange(len(best)), best], 0, 1)
 
+    def bound(self, counts: np.ndarray) -> np.ndarray:
+        """Per row of log counts: the cosine below which it is rejected."""
+        return np.array(self.least_cosine)[_is_long(counts).astype(int)]
+
 
 def _cluster(unit: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Spherical k-means; the first centroids are rows far from each other."""
@@ -95,7 +105,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
             .select("lang", packed_counts.asNondeterministic()("text").alias("v"))  # or the filter would run it on all texts, before the join
             .where("v is not null").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, PLACES), np.float32), np.ones(PLACES, np.float32), 0.0)
+        return LanguageModel([], np.zeros((0, PLACES), np.float32), np.ones(PLACES, np.float32), (0.0, 0.0))
     labels = np.array([r.lang for r in rows])
     counts = np.stack([np.frombuffer(r.v, np.float16) for r in rows]).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
@@ -106,25 +116,29 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         found.append(own)
     nearest = np.concatenate(found)
     usual = (unit @ nearest.T).max(axis=1)
-    # Half the cosine that nearly every labelled text reaches, short ones included.
-    return LanguageModel(names, nearest.astype(np.float32), idf, float(np.quantile(usual, 0.002)) / 2)
+    # A share of the cosine that nearly every labelled text reaches: half for short texts, more for long ones, which vary less.
+    long = usual[_is_long(counts)]
+    short = float(np.quantile(usual, 0.002)) / 2
+    return LanguageModel(names, nearest.astype(np.float32), idf, (short, 0.7 * float(np.quantile(long, 0.002)) if len(long) else short))
 
 
 def detector(model: LanguageModel):
     """Column function: text -> struct(lang, score, rejected).
 
     ``lang`` is the nearest centroid's language and ``score`` its cosine, 0 to 1.  ``rejected`` is true
-    when that cosine is below the model's bound.  A text that is null or has no letter gets 'und', 0, true."""
+    when that cosine is below the model's bound for texts of its length.  A text that is null or has no letter gets 'und', 0, true."""
     @pandas_udf("lang string, score double, rejected boolean")
     def detect(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            lang, score = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
+            lang, score, bound = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch)), np.zeros(len(batch))
             for i in range(0, len(batch) if model.languages else 0, 256):
                 rows = [(i + j, c) for j, t in enumerate(batch.iloc[i:i + 256]) if (c := trigram_counts(t)) is not None]
                 if rows:
                     at = [j for j, _ in rows]
-                    best, score[at] = model.nearest(np.log1p(np.stack([c for _, c in rows])).astype(np.float32))
+                    counts = np.log1p(np.stack([c for _, c in rows])).astype(np.float32)
+                    best, score[at] = model.nearest(counts)
+                    bound[at] = model.bound(counts)
                     lang[at] = [model.languages[b] for b in best]
-            yield pd.DataFrame({"lang": lang, "score": score, "rejected": (lang == UNDETERMINED) | (score < model.least_cosine)})
+            yield pd.DataFrame({"lang": lang, "score": score, "rejected": (lang == UNDETERMINED) | (score < bound)})
 
     return detect.asNondeterministic()  # so that a filter and a projection share one evaluation

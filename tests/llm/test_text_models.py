@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from changelake.llm import language, lm_score, quality, token_counts
 
@@ -33,6 +34,16 @@ def test_language(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_rejects_texts_of_an_unknown_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
+    for unknown in ("fr", "es"):
+        model = language.fit(docs.where(F.col("lang") != unknown).where("doc_id % 3 != 0"))  # short texts included
+        held = docs.where("length(text) >= 300").where((F.col("lang") == unknown) | (F.col("doc_id") % 3 == 0))
+        found = held.select("lang", language.detector(model)("text")["rejected"].alias("rejected")).collect()
+        assert np.mean([r.rejected for r in found if r.lang == unknown]) > 0.95
+        assert np.mean([r.rejected for r in found if r.lang != unknown]) < 0.01
+
+
 def test_language_without_labels(spark):
     model = language.fit(spark.createDataFrame([(1, "text", None, None)], DOCS))
     assert spark.createDataFrame([(1, "text", None, None)], DOCS).select(language.detector(model)("text")["lang"]).first()[0] == "und"
