@@ -45,9 +45,9 @@ def merge(a: Column, b: Column, k: int = K) -> Column:
 
 def merge_parts(df: DataFrame, keys: list[str], sketch: str, k: int = K) -> DataFrame:
     """One sketch per group from the sketches of its parts.  Ranks are cut to k before the shuffle, so a group
-    may have any number of parts.  Groups whose parts are all empty are left out."""
-    hashes = df.select(*keys, F.explode(sketch).alias("hash")).distinct()
-    ranked = hashes.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))).where(F.col("rank") <= k)
+    may have any number of parts.  A group whose parts are all empty or null has an empty sketch."""
+    hashes = df.select(*keys, F.explode_outer(sketch).alias("hash")).distinct()
+    ranked = hashes.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("hash")))).where(F.col("rank") <= k)
     return ranked.groupBy(*keys).agg(F.sort_array(F.collect_list("hash")).alias(sketch))
 
 

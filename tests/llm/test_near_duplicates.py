@@ -90,6 +90,11 @@ def test_sketches_of_parts_merge(spark):
     assert merged == both
 
 
+def test_groups_of_empty_sketches_stay(spark):
+    df = spark.createDataFrame([(1, [3, 5]), (1, None), (2, []), (2, None), (3, None), (None, [])], "g int, s array<bigint>")
+    assert {r.g: r.s for r in sketches.merge_parts(df, ["g"], "s", k=2).collect()} == {1: [3, 5], 2: [], 3: [], None: []}
+
+
 def test_sketches_of_odd_texts(spark):
     rows = [r.s for r in sketched(spark, [None, "", "?!", "Two words", "two, WORDS", "a a a a a a a a"]).orderBy("i").collect()]
     assert rows[:3] == [[], [], []] and rows[3] == rows[4] and len(rows[3]) == 1 and len(rows[5]) == 1
