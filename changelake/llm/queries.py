@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import decontaminate, encoding, language, lm_score, packing, quality, simhash, token_counts, token_store
+from changelake.llm import decontaminate, encoding, language, lm_score, packing, quality, shared_passages, simhash, token_counts, token_store
 from changelake.session import fresh_dir
 
 
@@ -92,3 +92,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages of earlier documents, and a digest of the others."""
+    found = shared_passages.remove_shared(_table(spark, folder, "documents"))
+    removed = F.aggregate("shared", F.lit(0).cast("bigint"), lambda n, s: n + s["length"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
