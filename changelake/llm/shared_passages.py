@@ -248,7 +248,7 @@ def remove_shared(docs: DataFrame, key: str = "doc_id", text: str = "text", grou
     and different texts with one id, do not count as each other's copies."""
     docs = docs.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("doc is not null")
     common = _common_beginnings(docs)
-    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    digest = F.coalesce(F.unhex(F.md5(F.col("text").cast("binary"))), F.lit(b""))  # never null, so all plans below filter alike
     ids = docs.select("doc", digest.alias("digest"))
     first = ids.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = ids.join(first, "digest").groupBy("doc").agg(F.collect_set(F.when(F.col("first") < F.col("doc"), F.col("digest"))).alias("copies"))
