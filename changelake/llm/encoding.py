@@ -2,7 +2,9 @@
 
 Byte-pair merges never cross a pre-token, so a text can be cut into chunks
 that each hold whole pre-tokens.  Workers encode a chunk when they first meet it
-and then look it up for as long as it stays in use.
+and then look it up for as long as it stays in use.  A new chunk is cut further at
+ASCII punctuation, so that ``word``, ``word,`` and ``(word`` share their parts; all
+new parts of a text are encoded in one call, with a special token between them.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ _SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 LEADING_SPACE = rf" ?{_INK}+|{_SPACE}+(?!{_INK})|{_SPACE}+"
 BARE_WORDS = rf"{_INK}+"
 
+# Pre-tokens also end where letters or digits meet ASCII punctuation, but for an apostrophe before letters ('s).
+# Only Latin letters are cut off: normalising others, and a dotted capital I, may leave a mark that joins the punctuation.
+_PARTS = r" ?[^\W_]+(?<=[0-9A-Za-z\u00c0-\u024f])(?<!\u0130)(?=[!-/:-@\[-`{-~])| ?[!-&(-/:-@\[-`{-~]+(?=[^\W_])|.+"
+
 #: Characters of distinct chunks in each of a worker's two caches.
 CACHE_CHARS = 4_000_000
 
@@ -31,8 +37,10 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._split = re.compile(chunk).findall
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = [t.content for t in added.values()]
+        self._between = next(((i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
+        self._split, self._parts = re.compile(chunk).findall, re.compile(_PARTS, re.DOTALL).findall
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # chunks move back from here when met again; the rest is forgotten
         self._held = 0
@@ -40,8 +48,23 @@ class ChunkEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         import numpy as np
 
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self._between is None or len(texts) < 2:
+            return [np.asarray(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        token, text = self._between
+        ids = np.asarray(self._tokenizer.encode_batch_fast([text.join(texts)], add_special_tokens=False)[0].ids, "<u4")
+        ends, packed = (4 * np.flatnonzero(ids == token)).tolist(), ids.tobytes()
+        return [packed[start:end] for start, end in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)])]
+
+    def _encode_new(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks not met before, of which parts may be known."""
+        cut, ids = [self._parts(c) for c in chunks], self._ids
+        missing = {p for parts in cut for p in parts}.difference(ids)
+        found = {p: known for p in missing if (known := self._older.get(p)) is not None}
+        new = list(missing.difference(found))
+        ids.update(found)
+        ids.update(zip(new, self._encode(new)))
+        self._held += sum(map(len, missing))
+        return [b"".join(map(ids.__getitem__, parts)) for parts in cut]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text counts as empty."""
@@ -56,7 +79,7 @@ class ChunkEncoder:
             found = {c: known for c in missing if (known := self._older.get(c)) is not None}
             new = list(missing.difference(found))
             ids.update(found)
-            ids.update(zip(new, self._encode(new)))
+            ids.update(zip(new, self._encode_new(new)))
             self._held += sum(map(len, missing))
         return b"".join(map(ids.__getitem__, chunks))
 

@@ -25,8 +25,9 @@ def test_chunks_encode_like_whole_texts(name, chunk):
 
     plain, encoder = Tokenizer.from_str(tokenizer(name)), encoding.ChunkEncoder(tokenizer(name), chunk)
     rng = random.Random(0)
-    parts = ["Hello", "it's", " ", "  ", "\n", "\t", "\x1c", " ", "　", "42", "...", "über", "世界", "<|endoftext|>", "a" * 50, "'S", "🙂"]
-    for _ in range(500):
+    parts = ["Hello", "it's", " ", "  ", "\n", "\t", "\x1c", " ", "　", "42", "...", "über", "世界", "<|endoftext|>", "a" * 50, "'S", "🙂",
+             ",", ".", "(", "_", "'", "'ll", "-", "\u0301", "\u0130", "\u0958", "½", "Σ", "×", "e", "x9", "\u0338", "<"]
+    for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
