@@ -56,7 +56,7 @@ def _hidden_folders(spark: SparkSession, path: str) -> list[str]:
     while level:
         inside = [s for p in level for depth in ("", "/*", "/*/*")[:1 if p == path else 3]
                   for s in fs.globStatus(hadoop.Path(f"{p}{depth}/[_.]*")) or []]
-        level = sorted({s.getPath().toString() for s in inside if s.isDirectory()} - set(found))
+        level = sorted({s.getPath().toString() for s in inside if s.isDirectory() and s.getPath().getName() != sinks.MOVES} - set(found))
         found += level
     return found
 
@@ -69,11 +69,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("modificationTime").alias("modified"), _norm_path(F.col("_metadata.file_path")).alias("_file")))
 
 
-def file_inventory(spark: SparkSession, path: str, partition_column: str | None = None,
+def file_inventory(spark: SparkSession, source: str, partition_column: str | None = None,
                    date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """A table folder's data files with size, stored rows and partition
-    value; the row counts sum to the table's rows."""
-    df = spark.read.parquet(path)
+    """The data files of a table (by name) or of a folder (a path), with
+    size, stored rows and partition value; the row counts sum to the rows.
+    Ask for a table by name: after a compaction its folder also holds files
+    that it no longer reads."""
+    df = spark.read.parquet(source) if "/" in source else spark.table(source)
     per_file = file_rows(df, partition_column)
     if partition_column:
         t = df.schema[partition_column].dataType

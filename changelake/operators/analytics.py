@@ -178,3 +178,12 @@ def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> Dat
     """The first ``n`` rows; with ``order_by`` the choice is deterministic
     (a top-n sort, planned as TakeOrderedAndProject)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def daily_category_sales(lines: DataFrame) -> DataFrame:
+    """Per UTC day of the order and product category: different orders, units
+    and revenue of (order_id, order_date, category, quantity, subtotal) lines.
+    Amounts are added up as decimals, so the sum does not depend on their order."""
+    return (lines.groupBy(day_bucket("order_date").alias("date"), "category")
+            .agg(F.count_distinct("order_id").alias("order_count"), F.sum("quantity").alias("units"),
+                 F.sum(F.col("subtotal").cast(T.DecimalType(10, 2))).cast("double").alias("revenue")))

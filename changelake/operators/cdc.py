@@ -23,6 +23,7 @@ from changelake.functions.scalars import (
     parse_payload,
     payload_text,
     processing_time,
+    temporal_text,
     to_epoch_micros,
 )
 from changelake.sources.messages import MESSAGE_ID
@@ -223,7 +224,8 @@ def apply_defaults(messages: DataFrame, spec: TableSpec, at, defaults: dict | No
     """Flat records with omitted fields filled from the source schema's
     defaults.  Only absent fields take a default; an explicit null stays
     null.  ``timestamps_typed`` lists text columns to read as timestamps
-    (ISO-8601, null when unreadable)."""
+    (ISO-8601, null when unreadable).  Other temporal columns keep their wire
+    text, and the clock has the same form there (in UTC, to the microsecond)."""
     defaults = spec.defaults if defaults is None else defaults
     keys = F.json_object_keys(payload_text("value"))
     rows = decode_flat(messages.withColumn("_keys", keys), spec, at, keep=["_keys"]).drop("processed_time")
@@ -232,11 +234,13 @@ def apply_defaults(messages: DataFrame, spec: TableSpec, at, defaults: dict | No
         v = F.col(c.name)
         if c.name in timestamps_typed:
             v = v.try_cast("timestamp")
+        elif c.kind == "timestamp":
+            v = temporal_text(v)
         if c.name in defaults:
             d = defaults[c.name]
             lit = processing_time(at) if d == CLOCK else F.lit(d)
             if c.name not in timestamps_typed and c.kind == "timestamp":
-                lit = lit.cast("string")
+                lit = temporal_text(F.date_format(F.to_utc_timestamp(lit, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
             v = F.when(F.array_contains(F.col("_keys"), c.name), v).otherwise(lit)
         out.append(v.alias(c.name))
     return rows.select(*out)

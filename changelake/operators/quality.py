@@ -150,3 +150,21 @@ def email_conflicts(customers: DataFrame) -> DataFrame:
     people = t.groupBy("normalized_email").agg(F.count_distinct("customer_id").alias("customers"))
     return (people.filter(F.col("customers") >= 2).join(texts, "normalized_email")
             .select("normalized_email", "customers", "variants", "exact_duplicate"))
+
+
+def differences(replica: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Compare a replica (one row per key) with its source (one or more
+    equally valid rows per key): one row per key and issue.
+
+    The issue is ``missing_in_lake``, ``missing_in_source`` or the name of a
+    column whose replicated value none of the source rows holds.  Null equals
+    null and nothing else."""
+    ours = replica.select(key, F.struct(*columns).alias("_ours"))
+    theirs = source.select(key, F.struct(*columns).alias("_theirs"))
+    same = [F.bool_or(F.col(f"_ours.{c}").eqNullSafe(F.col(f"_theirs.{c}"))).alias(f"_{i}") for i, c in enumerate(columns)]
+    found = ours.join(theirs, key, "full").groupBy(key).agg(
+        F.bool_or(F.col("_ours").isNotNull()).alias("_in_lake"), F.bool_or(F.col("_theirs").isNotNull()).alias("_in_source"), *same)
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_{i}"), F.lit(c)) for i, c in enumerate(columns)]))
+    issues = (F.when(~F.col("_in_lake"), F.array(F.lit("missing_in_lake")))
+              .when(~F.col("_in_source"), F.array(F.lit("missing_in_source"))).otherwise(differing))
+    return found.select(key, F.explode(issues).alias("issue"))

@@ -131,6 +131,59 @@ def status_transitions(versions: DataFrame, key: str = "order_id",
             .groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
+#: Seconds of changes of one key that a task sorts at once, in ``as_of``.
+AS_OF_SECONDS = 3600
+
+
+def as_of(rows: DataFrame, changes: DataFrame, key: str, at: str, values: Sequence[str], seconds: int = AS_OF_SECONDS) -> DataFrame:
+    """``rows`` with ``found``: of the key's changes committed at or before the
+    row's time ``at``, the one with the greatest offset, as a struct of
+    ``offset``, ``operation`` and ``values``.  Null if there is none, or if the
+    row has no key or time.
+
+    Rows and changes are sorted together by key and time, in slices of
+    ``seconds``, so a key with a large share of all rows is spread over many
+    tasks.  What a slice leaves behind reaches later ones through one short
+    row a slice."""
+    image = F.struct("offset", "operation", *values)
+    undated = rows.filter(F.col(at).isNull() | F.col(key).isNull())
+    dated = rows.filter(F.col(at).isNotNull() & F.col(key).isNotNull())
+    row = F.struct(*rows.columns)
+    both = dated.select(F.col(key).alias("_k"), F.col(at).alias("_t"), row.alias("_row"), F.lit(None).cast(changes.select(image.alias("i")).schema["i"].dataType).alias("_change"))
+    both = both.unionByName(changes.filter(F.col("event_time").isNotNull() & F.col(key).isNotNull())
+                            .select(F.col(key).alias("_k"), F.col("event_time").alias("_t"), image.alias("_change")), allowMissingColumns=True)
+    both = both.withColumn("_slice", F.floor(F.unix_seconds("_t") / F.lit(seconds)))
+    so_far = Window.partitionBy("_k", "_slice").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_k").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = both.groupBy("_k", "_slice").agg(F.max("_change").alias("_last"))
+    left = left.select("_k", "_slice", F.max("_last").over(earlier).alias("_before"))
+    found = (both.withColumn("_here", F.max("_change").over(so_far)).filter(F.col("_row").isNotNull())
+             .join(left, ["_k", "_slice"]).select("_row.*", F.greatest("_here", "_before").alias("found")))
+    return found.unionByName(undated, allowMissingColumns=True)
+
+
+def fulfilment_times(versions: DataFrame) -> DataFrame:
+    """Per UTC day on which orders were placed: how many, how many of them
+    were shipped and delivered, and the mean hours until then.
+
+    ``versions`` are those of ``version_history``.  Orders whose first version is
+    no creation are left out, as nobody knows when they were placed.  The first
+    version with a status counts; case and surrounding spaces do not."""
+    status = F.lower(F.trim("status"))
+    first = {name: F.min(F.when(status == name, F.struct("version", "valid_from"))).alias(name) for name in ("shipped", "delivered")}
+    opening = F.min(F.when(F.col("version") == 1, F.struct("operation", "valid_from")))
+    orders = (versions.groupBy("order_id").agg(opening.alias("o"), *first.values()).filter("o.operation = 'c'")
+              .select(F.col("o.valid_from").alias("placed"), *first))
+
+    def hours(name: str) -> Column:
+        taken = F.unix_micros(f"{name}.valid_from") - F.unix_micros("placed")
+        return F.sum(taken) / F.count(taken) / F.lit(3.6e9)
+
+    return orders.groupBy(F.to_date("placed").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count("shipped").alias("shipped"), F.count("delivered").alias("delivered"),
+        hours("shipped").alias("avg_hours_to_ship"), hours("delivered").alias("avg_hours_to_deliver"))
+
+
 def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per current customer: number of orders, revenue and last order date.
 

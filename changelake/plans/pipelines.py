@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.functions.scalars import parse_payload
 from changelake.maintenance import tables as maint
 from changelake.operators import analytics, cdc, quality, state
 from changelake.sinks import tables as sinks
-from changelake.sources.messages import bound_offsets, distinct_messages, read_change_batch
+from changelake.sources.messages import MESSAGE_ID, bound_offsets, distinct_messages, read_change_batch
 from changelake.spec import ORDERS, Col, TableSpec
 from changelake.streaming import ingest
 
@@ -93,15 +94,10 @@ def archive_raw(spark: SparkSession, source: str | Mapping[str, str], topic: str
     return int(obs.get["n"])
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def stored_offsets(spark: SparkSession, offsets_path: str) -> dict[int, int]:
     """Next start offset per partition from the append-only offsets log
     (one small row per partition and run)."""
-    if not _exists(spark, offsets_path):
+    if not sinks.exists(spark, offsets_path):
         return {}
     df = spark.read.parquet(offsets_path)
     return {r[0]: r[1] for r in df.groupBy("partition").agg(F.max("next_offset")).collect()}
@@ -119,7 +115,7 @@ def archive_raw_incremental(spark: SparkSession, source: str | Mapping[str, str]
         return 0
     msgs, mpath = sinks.stage(distinct_messages(messages), "archive-input")
     new = msgs
-    if _exists(spark, path):
+    if sinks.exists(spark, path):
         landed = bound_offsets(spark.read.parquet(path).select("topic", "partition", "offset"), start or None)
         new = msgs.join(landed, ["topic", "partition", "offset"], "left_anti")
     landing = Observation("archive-incremental")
@@ -171,6 +167,44 @@ def refresh_changed_days(spark: SparkSession, changes: DataFrame, batch: DataFra
     return days
 
 
+QUARANTINE_DAY = "failed_day"
+RECOVERED_SCHEMA = T.StructType([*FLAT_ROW_SCHEMA.fields[:-1], T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+
+
+def quarantine(spark: SparkSession, letters: DataFrame, target: str, location: str) -> None:
+    """Append dead letters to a quarantine table that is partitioned by the
+    UTC day of the message, so that some can be taken out again."""
+    schema = T.StructType([*ingest.DEAD_LETTER_SCHEMA.fields, T.StructField(QUARANTINE_DAY, T.DateType())])
+    sinks.ensure_table(spark, target, schema, location, [QUARANTINE_DAY])
+    ingest.append_new_rows(letters.withColumn(QUARANTINE_DAY, F.to_date("timestamp")), target, QUARANTINE_DAY, MESSAGE_ID)
+
+
+def replay_dead_letters(spark: SparkSession, source: str, target: str, location: str, spec: TableSpec = ORDERS) -> int:
+    """Move the quarantined messages of one topic that are flat records after
+    all from the quarantine table ``source`` to ``target``, as typed rows.
+
+    Rows are appended first, and taken out of quarantine when they are safe.  A
+    run that stopped in between is repeated: what has arrived is not appended
+    again.  Returns how many messages left the quarantine."""
+    sinks.ensure_table(spark, target, RECOVERED_SCHEMA, location)
+    rows = cdc.decode_flat(spark.table(source), spec, keep=("partition", "offset")).drop("processed_time")
+    ingest.append_new_rows(rows.distinct(), target)
+    key = T.StructType([f for f in spec.flat_schema().fields if f.name == spec.key])
+    return sinks.delete_where(spark, source, parse_payload("value", key)[spec.key].isNotNull(), QUARANTINE_DAY)
+
+
+SALES_SCHEMA = T.StructType([
+    T.StructField("date", T.TimestampType()), T.StructField("category", T.StringType()), T.StructField("order_count", T.LongType()),
+    T.StructField("units", T.LongType()), T.StructField("revenue", T.DoubleType()), T.StructField(ingest.STATS_PARTITION, T.DateType())])
+
+
+def publish_category_sales(spark: SparkSession, lines: DataFrame, target: str, location: str) -> None:
+    """Sales per order day and product category to a day-partitioned table,
+    overwriting only the days that the new result has."""
+    sinks.ensure_table(spark, target, SALES_SCHEMA, location, [ingest.STATS_PARTITION])
+    sinks.overwrite_partitions(analytics.daily_category_sales(lines).withColumn(ingest.STATS_PARTITION, F.to_date("date")), target)
+
+
 def audit_orders(spark: SparkSession, table: str, at) -> DataFrame:
     """The five order checks from one read of the table; warnings are
     logged, never raised."""

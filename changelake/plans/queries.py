@@ -15,7 +15,7 @@ from changelake.operators import analytics, cdc, monitoring, quality, state
 from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, load, messages
 from changelake.sources.messages import distinct_messages, route_topics, snapshot_events
 from changelake.session import utc_job
-from changelake.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, topic_for
+from changelake.spec import CLOCK, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, topic_for
 
 # Columns of the orders change log.
 CHANGE_LOG_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "shipping_address"]
@@ -111,7 +111,7 @@ def order_snapshot_events(spark: SparkSession, folder: str) -> DataFrame:
 @utc_job
 def flat_orders_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     msgs = distinct_messages(messages(spark, folder, "flat_events", FLAT_ORDERS_TOPIC))
-    defaults = {"status": "pending", "created_at": "__clock__", "updated_at": "__clock__"}
+    defaults = {"status": "pending", "order_date": CLOCK, "created_at": CLOCK, "updated_at": CLOCK}
     return cdc.apply_defaults(msgs, ORDERS, SNAPSHOT_CLOCK, defaults, timestamps_typed=("created_at", "updated_at"))
 
 
@@ -132,12 +132,16 @@ def change_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.change_counts_by_day(messages(spark, folder).filter(F.col("topic").isin(topics)))
 
 
-@utc_job
-def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    latest = monitoring.latest_offsets(
+def latest_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest offset per topic partition of both message logs."""
+    return monitoring.latest_offsets(
         messages(spark, folder).select("topic", "partition", "offset")
         .unionByName(messages(spark, folder, "flat_events").select("topic", "partition", "offset")))
-    return monitoring.consumer_lag(latest, load(spark, folder, "offset_commits"))
+
+
+@utc_job
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.consumer_lag(latest_offsets(spark, folder), load(spark, folder, "offset_commits"))
 
 
 @utc_job
@@ -338,6 +342,46 @@ def order_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("difference").isNull() | (F.col("difference") != 0)))
 
 
+LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"]
+FACT_COLUMNS = LINE_COLUMNS + ["customer_id", "order_date", "status", "product_name", "category", "list_price"]
+
+
+def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The live order lines of ``order_line_facts``, with ``live``: whether their order is."""
+    orders = latest_orders(spark, folder).select("order_id", "customer_id", "order_date", "status", F.lit(True).alias("live"))
+    lines = latest_order_items(spark, folder).select(*LINE_COLUMNS, "created_at").join(orders, "order_id", "left")
+    names = ["product_name", "category", "price"]
+    found = state.as_of(lines, table_changes(spark, folder, PRODUCTS, dedupe=False), "product_id", "created_at", names)
+    kept = F.when(~F.col("found.operation").eqNullSafe("d"), F.col("found"))
+    return (found.withColumn("_p", kept).withColumn("product_name", F.col("_p.product_name")).withColumn("category", F.col("_p.category"))
+            .withColumn("list_price", F.col("_p.price")).select(*FACT_COLUMNS, F.coalesce("live", F.lit(False)).alias("live")))
+
+
+@utc_job
+def order_line_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live order line with its order, and with the product's name,
+    category and price as they stood when the line was created."""
+    return order_lines(spark, folder).drop("live")
+
+
+@utc_job
+def fulfilment_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders of each day were shipped and delivered, and how long that took."""
+    return state.fulfilment_times(order_version_history(spark, folder))
+
+
+@utc_job
+def orders_unlike_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicated orders that are missing, superfluous or different from the
+    source database's extract, of which each order's latest rows count."""
+    source = load(spark, folder, "shop_orders")
+    latest = source.groupBy("order_id").agg(F.max("updated_at").alias("latest"))
+    source = source.join(latest, "order_id").filter(F.col("updated_at") == F.col("latest"))
+    compared = ["customer_id", "order_date", "status", "total_amount", "shipping_address"]
+    replica = latest_orders(spark, folder).withColumn("total_amount", F.col("total_amount").cast(T.DecimalType(10, 2)))
+    return quality.differences(replica, source, "order_id", compared)
+
+
 PRODUCT_VERSION_VALUES = ("product_name", "category", "price", "stock_quantity", "updated_at")
 
 

@@ -63,6 +63,28 @@ TABLE_ROW_FILES = {
 }
 
 
+# Statements over several of these views: name -> (views in the order in which they build on each other, body file).
+VIEWS = {
+    "change_rows": "order_change_rows.sql",
+    "live_orders": "live_orders.sql",
+    "order_versions": "order_versions.sql",
+    "customer_change_rows": "customer_change_rows.sql",
+    "live_customers": "live_customers.sql",
+    "product_change_rows": "product_change_rows.sql",
+    "order_item_change_rows": "order_item_change_rows.sql",
+    "live_lines": "live_lines.sql",
+    "order_line_facts": "order_line_facts.sql",
+}
+_LINES = ("change_rows", "live_orders", "product_change_rows", "order_item_change_rows", "live_lines")
+VIEW_FILES = {
+    "customer_order_summary": (("change_rows", "live_orders", "customer_change_rows", "live_customers"), "customer_order_summary.sql"),
+    "order_line_facts": (_LINES, "order_line_facts.sql"),
+    "daily_category_sales": ((*_LINES, "order_line_facts"), "category_sales.sql"),
+    "reconcile_orders_with_source": (("change_rows", "live_orders"), "orders_unlike_source.sql"),
+    "fulfilment_times": (("change_rows", "order_versions"), "fulfilment_times.sql"),
+}
+
+
 def reference_sql() -> dict[str, str]:
     out = {name: (SQL_DIR / f).read_text() for name, f in REFERENCE_FILES.items()}
     rows = _strip_comments((SQL_DIR / "order_change_rows.sql").read_text())
@@ -78,8 +100,8 @@ def reference_sql() -> dict[str, str]:
             out[name] = rows
         else:
             out[name] = f"WITH {view} AS (\n{rows}\n)\n{_strip_comments((SQL_DIR / body_file).read_text())}"
-    views = {"change_rows": "order_change_rows.sql", "live_orders": "live_orders.sql",
-             "customer_change_rows": "customer_change_rows.sql", "live_customers": "live_customers.sql"}
-    both = ",\n".join(f"{view} AS (\n{_strip_comments((SQL_DIR / f).read_text())}\n)" for view, f in views.items())
-    out["customer_order_summary"] = f"WITH {both}\n{_strip_comments((SQL_DIR / 'customer_order_summary.sql').read_text())}"
+    for name, (needed, f) in VIEW_FILES.items():
+        views = ",\n".join(f"{v} AS (\n{_strip_comments((SQL_DIR / VIEWS[v]).read_text())}\n)" for v in needed)
+        body = _strip_comments((SQL_DIR / f).read_text()).strip()
+        out[name] = f"WITH {views}" + (f",\n{body[4:].lstrip()}" if body[:4].upper() == "WITH" else f"\n{body}")
     return out

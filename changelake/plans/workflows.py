@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.maintenance import tables as maint
 from changelake.operators import analytics
-from changelake.plans import pipelines
+from changelake.plans import pipelines, queries
 from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, messages, table_path
 from changelake.session import fresh_dir, use_utc, utc_job
-from changelake.streaming import ingest
+from changelake.sources.messages import stream_files
+from changelake.spec import topic_for
+from changelake.streaming import ingest, lag, shop
 
 CHANGE_LOG_OUTPUT = ["order_id", "customer_id", "order_date", "status", "total_amount", "shipping_address",
                      "operation", "event_time", "partition", "offset", "processed_time"]
@@ -93,13 +95,20 @@ def refresh_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target).select(*analytics.STATS_COLUMNS)
 
 
+@utc_job
+def daily_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order day and product category, published to a day-partitioned table."""
+    target = unique_name("category_sales")
+    pipelines.publish_category_sales(spark, queries.order_lines(spark, folder).filter("live"), target, f"{fresh_dir(spark, 'category-sales')}/table")
+    return spark.table(target).drop(ingest.STATS_PARTITION)
+
+
 @utc_job
 def audit_orders(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    from changelake.plans.queries import AUDIT_CLOCK, order_changes
     view = unique_name("change_rows")
-    order_changes(spark, folder).createOrReplaceTempView(view)
-    return pipelines.audit_orders(spark, view, AUDIT_CLOCK)
+    queries.order_changes(spark, folder).createOrReplaceTempView(view)
+    return pipelines.audit_orders(spark, view, queries.AUDIT_CLOCK)
 
 
 @utc_job
@@ -137,3 +146,40 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
                                     f"{work}/checkpoint", f"{work}/log", f"{work}/dead")
     return spark.table(dl_name)
 
+
+@utc_job
+def ingest_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All captured tables into their own change logs; returns what became of the messages."""
+    work, name = fresh_dir(spark, "shop"), unique_name("shop")
+    shop.ingest_shop_tables(spark, table_path(folder, "change_events"), name, f"{work}/checkpoint", f"{work}/tables")
+    return shop.shop_table_report(spark, name)
+
+
+@utc_job
+def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All captured topics archived whole; returns the archive's manifest."""
+    work, name = fresh_dir(spark, "raw-archive"), unique_name("raw_archive")
+    topics = [topic_for(spec) for spec in shop.CAPTURED]
+    shop.archive_stream(spark, table_path(folder, "change_events"), topics, name, f"{work}/checkpoint", f"{work}/table")
+    return shop.archive_manifest(spark, name)
+
+
+@utc_job
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the orders topic's dead letters, then recover those that are flat records."""
+    work, held, recovered = fresh_dir(spark, "replay"), unique_name("quarantine"), unique_name("recovered_orders")
+    pipelines.quarantine(spark, queries.order_dead_letters(spark, folder), held, f"{work}/quarantine")
+    pipelines.replay_dead_letters(spark, held, recovered, f"{work}/recovered")
+    return spark.table(recovered)
+
+
+LAG_CLOCK = "2026-11-01T00:00:00Z"
+
+
+@utc_job
+def stream_consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag of every consumer group from the stream of its commits, and whether the group has stalled."""
+    work, name = fresh_dir(spark, "lag"), unique_name("consumer_lag")
+    commits = stream_files(spark, table_path(folder, "offset_commits"), lag.COMMITS)
+    lag.stream_consumer_lag(spark, commits, lambda: queries.latest_offsets(spark, folder), name, f"{work}/checkpoint", f"{work}/tables", at=LAG_CLOCK)
+    return spark.table(name).select(*lag.LAG_COLUMNS)

@@ -12,7 +12,7 @@ writer per table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +32,67 @@ def _quote(name: str) -> str:
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  partition_by: Sequence[str] = ()) -> bool:
     """Create the table if absent (Parquet, Snappy).  Raise when a table of
-    that name exists with another schema.  Returns True when created."""
+    that name exists with another schema.  Returns True when created.
+
+    A catalog may forget tables between sessions, as Spark's own does.  A table
+    created over the files of an earlier session gets all their partitions,
+    those that were moved included."""
     if spark.catalog.tableExists(name):
-        existing = spark.table(name).schema
+        # From the catalog: reading the table here would fix its list of files for this session.
         want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-        have = [(f.name, f.dataType.simpleString()) for f in existing.fields]
+        have = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
         if sorted(want) != sorted(have):
             raise SchemaMismatch(f"table {name} exists with schema {have}, expected {want}")
         return False
+    earlier = partition_by and exists(spark, location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{part} LOCATION '{location}' "
               f"OPTIONS ('compression' 'snappy')")
+    if earlier:
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        for value, folder in moved_partitions(spark, location).items():
+            _point(spark, name, partition_by[0], value, folder)
+        spark.catalog.refreshTable(name)
     return True
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+#: Folder inside a table's that records which partitions were moved, and where to.
+MOVES = "_moves"
+
+
+def _note_moves(spark: SparkSession, location: str, folders: Mapping[str | None, str | None]) -> None:
+    """Record new folders of partitions (None: back in their usual place)."""
+    path = f"{location.rstrip('/')}/{MOVES}"
+    last = spark.read.schema(_MOVE).json(path).agg(F.max("number")).first()[0] if exists(spark, path) else None
+    rows = [((last or 0) + 1, value, folder) for value, folder in folders.items()]
+    if rows:
+        spark.createDataFrame(rows, _MOVE).coalesce(1).write.mode("append").json(path)
+
+
+_MOVE = "number bigint, value string, folder string"
+
+
+def moved_partitions(spark: SparkSession, location: str) -> dict[str | None, str]:
+    """Folder of every partition that lies outside its usual place: one entry per partition at most."""
+    path = f"{location.rstrip('/')}/{MOVES}"
+    if not exists(spark, path):
+        return {}
+    last = spark.read.schema(_MOVE).json(path).groupBy("value").agg(F.max_by("folder", "number").alias("folder"))
+    return {r.value: r.folder for r in last.collect() if r.folder}
+
+
+def _point(spark: SparkSession, name: str, column: str, value, folder: str) -> None:
+    part = _partition(column, value)
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {part}")
+    spark.sql(f"ALTER TABLE {_quote(name)} {part} SET LOCATION '{folder}'")
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(name).columns
 
@@ -156,13 +202,16 @@ def swap_partitions(rows: DataFrame, name: str, column: str, values: Sequence) -
 
     The rows are written to a new folder inside the table's, then each
     partition is pointed at its part, so a reader finds either the old files
-    or the new ones.  The old files stay until they are vacuumed."""
+    or the new ones.  The old files stay until they are vacuumed.  The moves
+    are noted first, for sessions whose catalog does not know the table."""
     spark = rows.sparkSession
-    folder = f"{table_location(spark, name).rstrip('/')}/_rewritten/{uuid.uuid4().hex}"
+    location = table_location(spark, name).rstrip("/")
+    folder = f"{location}/_rewritten/{uuid.uuid4().hex}"
     rows.write.partitionBy(column).parquet(folder)
-    for v in values:
-        part = "__HIVE_DEFAULT_PARTITION__" if v is None else v
-        spark.sql(f"ALTER TABLE {_quote(name)} {_partition(column, v)} SET LOCATION '{folder}/{column}={part}'")
+    folders = {None if v is None else str(v): f"{folder}/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+    _note_moves(spark, location, folders)
+    for v, part in folders.items():
+        _point(spark, name, column, v, part)
     spark.catalog.refreshTable(name)
 
 
@@ -215,12 +264,16 @@ def delete_where(spark: SparkSession, target: str, predicate: Column, partition_
         swap_partitions(kept, target, partition_column, partly)
     cols = [c for c in table_columns(spark, target) if c != partition_column]
     nulls = ", ".join(f"CAST(NULL AS {table.schema[c].dataType.simpleString()}) AS `{c}`" for c in cols)
-    for r in found:
-        if r["hits"] == r["rows"]:
-            part = _partition(partition_column, r[0])
-            # Dropped first: the overwrite then empties the default folder, also if the partition lay elsewhere.
-            spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(target)} {part} SELECT {nulls} WHERE false")
-            spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
+    emptied = [r[0] for r in found if r["hits"] == r["rows"]]
+    for day in emptied:
+        part = _partition(partition_column, day)
+        # Dropped first: the overwrite then empties the default folder, also if the partition lay elsewhere.
+        spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(target)} {part} SELECT {nulls} WHERE false")
+        spark.sql(f"ALTER TABLE {_quote(target)} DROP IF EXISTS {part}")
+    if emptied:
+        location = table_location(spark, target)
+        names = {None if day is None else str(day) for day in emptied}
+        _note_moves(spark, location, {v: None for v in moved_partitions(spark, location) if v in names})
     spark.catalog.refreshTable(target)
     return sum(r["hits"] for r in found)

@@ -106,13 +106,18 @@ def read_change_stream(
         if max_offsets_per_trigger:
             options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**options).load().select(*MESSAGE_COLUMNS)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return _topics_filter(stream_files(spark, source, MESSAGE_SCHEMA, max_files_per_trigger), topics)
+
+
+def stream_files(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of a folder, or one file, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, pattern = _stream_folder(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return _topics_filter(reader.parquet(folder), topics)
+    return reader.parquet(folder)
 
 
 def _stream_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:

@@ -29,6 +29,11 @@ from changelake.spec import ORDERS, TableSpec, topic_for
 CHANGE_LOG_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "shipping_address"]
 CHANGE_LOG_PARTITION = "order_day"
 STATE_BUCKET = "key_bucket"
+DEAD_LETTER_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType())])
 
 
 def change_log_schema(spec: TableSpec = ORDERS, columns: Sequence[str] = CHANGE_LOG_COLUMNS) -> T.StructType:
@@ -52,46 +57,41 @@ def with_order_day(rows: DataFrame, date_col: str = "order_date") -> DataFrame:
     return rows.withColumn(CHANGE_LOG_PARTITION, F.to_date(date_col))
 
 
-def offset_ranges(rows: DataFrame, day_column: str | None = None) -> tuple[list[tuple[int, int, int]], list]:
-    """(partition, min offset, max offset) of a batch, one per topic
-    partition, and the batch's day partitions: both small lists, bounded by
-    the topic's partition count and by calendar days."""
-    ranges = [(r[0], r[1], r[2]) for r in
-              rows.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()]
-    days = [r[0] for r in rows.select(day_column).distinct().collect()] if day_column else []
-    return ranges, days
+def not_yet_written(rows: DataFrame, target: str, day_column: str | None = None, position: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Rows whose ``position`` is not in the target yet.  The target scan is
+    pruned to the batch's day partitions and offset ranges, so a batch reads
+    only the few files that a replay of it could have written.
 
-
-def not_yet_written(rows: DataFrame, target: str, day_column: str | None = None) -> DataFrame:
-    """Rows whose (partition, offset) is not in the target yet.  The target
-    scan is pruned to the batch's day partitions and offset ranges, so a
-    batch reads only the few files that a replay of it could have written."""
-    spark = rows.sparkSession
-    ranges, days = offset_ranges(rows, day_column)
+    Both are found in one pass; they are small, bounded by the number of
+    topic partitions and of calendar days."""
+    *where, offset = position
+    aggs = [F.min(offset).alias("_low"), F.max(offset).alias("_high")]
+    if day_column:
+        aggs += [F.collect_set(day_column).alias("_days"), F.max(F.col(day_column).isNull()).alias("_undated")]
+    ranges = rows.groupBy(*where).agg(*aggs).collect()
     if not ranges:
         return rows
-    cond = None
-    for p, lo, hi in ranges:
-        c = (F.col("partition") == p) & F.col("offset").between(lo, hi)
-        cond = c if cond is None else cond | c
-    existing = spark.table(target)
+    inside = F.lit(False)
+    for r in ranges:
+        here = F.col(offset).between(r["_low"], r["_high"])
+        for c in where:
+            here = here & (F.col(c) == r[c])
+        inside = inside | here
+    existing = rows.sparkSession.table(target)
     if day_column:
-        in_days = F.col(day_column).isin([d for d in days if d is not None])
-        if None in days:
-            in_days = in_days | F.col(day_column).isNull()
-        existing = existing.filter(in_days)
-    existing = existing.filter(cond).select("partition", "offset")
-    return rows.join(existing, ["partition", "offset"], "left_anti")
+        days = {d for r in ranges for d in r["_days"]} | ({None} if any(r["_undated"] for r in ranges) else set())
+        existing = existing.filter(_in_days(day_column, list(days)))
+    return rows.join(existing.filter(inside).select(*position), list(position), "left_anti")
 
 
-def append_new_rows(rows: DataFrame, target: str, day_column: str | None = None) -> None:
+def append_new_rows(rows: DataFrame, target: str, day_column: str | None = None, position: Sequence[str] = ("partition", "offset")) -> None:
     """Append the rows not yet in the target.  The batch is cached so the
     offset ranges and the write decode it once; appending while the same
     job reads the target is safe because new files are committed only when
     the job ends."""
     rows = rows.persist()
     try:
-        tables.append_table(not_yet_written(rows, target, day_column), target)
+        tables.append_table(not_yet_written(rows, target, day_column, position), target)
     finally:
         rows.unpersist()
 
@@ -101,16 +101,20 @@ def batch_changes(batch: DataFrame, spec: TableSpec = ORDERS, columns: Sequence[
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               trigger: dict | None = None, wait: bool = True, name: str | None = None) -> StreamingQuery:
+               trigger: dict | None = None, wait: bool = True, name: str | None = None, mode: str = "append", written: Sequence[str] = ()) -> StreamingQuery:
     """Start ``handler`` on each micro-batch; ``availableNow`` by default,
-    which consumes what is present and stops."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    which consumes what is present and stops.  Streams write in a session of
+    their own, so the caller's is then told to list the files of the tables
+    ``written`` anew."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if name:
         writer = writer.queryName(name)
     q = writer.start()
     if wait:
         q.awaitTermination()
+        for table in written:
+            stream.sparkSession.catalog.refreshTable(table)
     return q
 
 
@@ -136,7 +140,7 @@ def stream_to_table(stream: DataFrame, transform: Callable[[DataFrame], DataFram
         else:
             present = batch.sparkSession.table(target).select(*key_columns)
             tables.append_table(rows.join(present, list(key_columns), "left_anti"), target)
-    return run_stream(stream, skip_if_empty(write), checkpoint, trigger, wait)
+    return run_stream(stream, skip_if_empty(write), checkpoint, trigger, wait, written=[target])
 
 
 def ingest_stream(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str,
@@ -156,7 +160,7 @@ def ingest_stream(spark: SparkSession, source: str | Mapping[str, str], target:
         append_new_rows(with_order_day(batch_changes(batch, spec)), target, CHANGE_LOG_PARTITION)
 
     stream = read_change_stream(spark, source, topic, max_files_per_trigger, max_offsets_per_trigger)
-    return run_stream(stream, handle, checkpoint, trigger, wait)
+    return run_stream(stream, handle, checkpoint, trigger, wait, written=[target])
 
 
 def resume_stream(spark: SparkSession, source: str | Mapping[str, str], target: str, checkpoint: str, location: str, **kw) -> StreamingQuery:
@@ -171,12 +175,7 @@ def ingest_with_dead_letters(spark: SparkSession, source: str | Mapping[str, str
     to a quarantine table, both written from the same micro-batch and
     committed under one checkpoint."""
     ensure_change_log(spark, target, location, spec)
-    dl_schema = T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
-        T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-        T.StructField("timestamp", T.TimestampType())])
-    tables.ensure_table(spark, quarantine, dl_schema, quarantine_location)
+    tables.ensure_table(spark, quarantine, DEAD_LETTER_SCHEMA, quarantine_location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -189,7 +188,7 @@ def ingest_with_dead_letters(spark: SparkSession, source: str | Mapping[str, str
             msgs.unpersist()
 
     stream = read_change_stream(spark, source, topic_for(spec))
-    return run_stream(stream, handle, checkpoint, trigger, wait)
+    return run_stream(stream, handle, checkpoint, trigger, wait, written=[target, quarantine])
 
 
 # -- current state -----------------------------------------------------------
@@ -257,7 +256,7 @@ def stream_latest_state(spark: SparkSession, source: str | Mapping[str, str], ta
         merge_into_state(batch_changes(batch), target, buckets=buckets, width=width)
 
     stream = read_change_stream(spark, source, topic_for(ORDERS))
-    return run_stream(stream, handle, checkpoint, trigger, wait)
+    return run_stream(stream, handle, checkpoint, trigger, wait, written=[target])
 
 
 def live_state(spark: SparkSession, target: str) -> DataFrame:
@@ -370,7 +369,7 @@ def stream_daily_stats(spark: SparkSession, source: str | Mapping[str, str], tar
         tables.remove_own(spark, rpath)
 
     stream = read_change_stream(spark, source, topic_for(ORDERS), max_files_per_trigger=max_files_per_trigger)
-    return run_stream(stream, handle, checkpoint, trigger, wait)
+    return run_stream(stream, handle, checkpoint, trigger, wait, written=[target])
 
 
 def published_stats(spark: SparkSession, target: str) -> DataFrame:

@@ -125,7 +125,8 @@ def test_apply_defaults(spark, sf001, flat):
         status = as_text(j.get("status")) if "status" in j else "pending"
         created = iso(as_text(j.get("created_at"))) if "created_at" in j else CLOCK
         updated = iso(as_text(j.get("updated_at"))) if "updated_at" in j else CLOCK
-        want.append((as_int(j["order_id"]), as_int(j.get("customer_id")), as_text(j.get("order_date")), status,
+        ordered = as_text(j.get("order_date")) if "order_date" in j else "2026-11-01T00:00:00.000000Z"
+        want.append((as_int(j["order_id"]), as_int(j.get("customer_id")), ordered, status,
                      amount_text(as_text(j.get("total_amount"))), as_text(j.get("shipping_address")), created, updated))
     assert rows_of(q.flat_orders_with_defaults(spark, sf001).collect()) == rows_of(want)
 

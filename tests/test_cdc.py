@@ -1,10 +1,11 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from changelake.operators import analytics, cdc, quality, state
 from changelake.plans.queries import CHANGE_LOG_COLUMNS
-from changelake.spec import ORDERS
+from changelake.spec import CLOCK, ORDERS
 from tests.messages import edge_case_messages, frame
 
 
@@ -208,3 +209,33 @@ def test_product_history_is_the_same_across_offset_buckets(spark, sf0001):
     many = state.version_history(rows, "product_id", compare, bucket_offsets=5, values=PRODUCT_VERSION_VALUES)
     one = product_stock_history(spark, sf0001)
     assert one.count() > 0 and one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_absent_order_date_takes_the_clock_in_wire_form(spark):
+    values = [b'{"order_id": 1}', b'{"order_id": 2, "order_date": null}', b'{"order_id": 3, "order_date": "2026-09-03T10:15:30.123456Z"}']  # made up
+    msgs = frame(spark, [(None, v, "flat", 0, i, None) for i, v in enumerate(values)])
+    rows = cdc.apply_defaults(msgs, ORDERS, "2026-11-01T00:00:00Z", {"order_date": CLOCK}, timestamps_typed=("created_at", "updated_at")).collect()
+    assert {r.order_id: r.order_date for r in rows} == {1: "2026-11-01T00:00:00.000000Z", 2: None, 3: "2026-09-03T10:15:30.123456Z"}
+
+
+def test_as_of_finds_the_greatest_offset_in_any_slice(spark):
+    """Slices of any length give the rows that a plain search finds."""
+    rng = random.Random(4)
+    when = lambda: None if rng.random() < 0.05 else dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=rng.randrange(600))
+    changes = [(rng.choice([1, 1, 1, 2]), when(), o, rng.choice("ud"), o * 10) for o in range(120)]
+    rows = [(i, rng.choice([1, 1, 2, 3, None]), when()) for i in range(80)]
+    c = spark.createDataFrame(changes, "k bigint, event_time timestamp, offset bigint, operation string, price int")
+    r = spark.createDataFrame(rows, "id int, k bigint, at timestamp")
+    want = {i: max((o for key, t, o, _, _ in changes if key == k and t and at and t <= at), default=None) for i, k, at in rows}
+    for seconds in (60, 3600, 10**9):
+        got = state.as_of(r, c, "k", "at", ["price"], seconds=seconds).collect()
+        assert len(got) == len(rows) and {x.id: x.found and x.found.offset for x in got} == want
+        assert all(x.found is None or x.found.price == 10 * x.found.offset for x in got)
+
+
+def test_differences_with_tied_source_rows(spark):
+    schema = "id int, a string, b int"
+    replica = spark.createDataFrame([(1, "x", 1), (2, "x", None), (3, "x", 1), (4, None, 1)], schema)
+    source = spark.createDataFrame([(1, "x", 2), (1, "y", 1), (2, "X", 0), (2, "x ", None), (4, None, 1), (5, "x", 1), (5, "y", 1)], schema)
+    got = quality.differences(replica, source, "id", ["a", "b"]).collect()
+    assert sorted(map(tuple, got)) == [(2, "a"), (3, "missing_in_source"), (5, "missing_in_lake")]

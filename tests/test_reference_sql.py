@@ -3,6 +3,7 @@ import os
 import pytest
 
 from changelake.plans import queries as q
+from changelake.plans import workflows as w
 from changelake.plans.reference_sql import REFERENCE_FILES, reference_sql
 from tests.compare import assert_same
 
@@ -55,6 +56,10 @@ CHANGE_ROW_QUERIES = {
     "latest_customers": q.latest_customers,
     "customer_order_summary": q.customer_order_summary,
     "latest_product_stock": q.latest_product_stock,
+    "order_line_facts": q.order_line_facts,
+    "fulfilment_times": q.fulfilment_times,
+    "reconcile_orders_with_source": q.orders_unlike_source,
+    "daily_category_sales": w.daily_category_sales,
 }
 
 
@@ -66,5 +71,4 @@ def test_change_row_query_matches_reference(spark, name, folder):
 
 
 def test_audit_orders_matches_reference(spark, sf001):
-    from changelake.plans import workflows
-    assert_same(workflows.audit_orders(spark, sf001), reference_sql()["audit_orders"], sf001)
+    assert_same(w.audit_orders(spark, sf001), reference_sql()["audit_orders"], sf001)
