@@ -32,13 +32,23 @@ def is_json_object(text) -> Column:
     return F.json_object_keys(_c(text)).isNotNull()
 
 
-def parse_payload(col, schema: T.StructType, binary: bool = True) -> Column:
+def parse_payload(col, schema: T.StructType, binary: bool = True, strings_only: bool = False) -> Column:
     """Bytes (or text) to a struct under a declared schema, permissively:
-    absent or mistyped fields become null, unknown fields are ignored."""
+    absent or mistyped fields become null, unknown fields are ignored.
+
+    A text field takes any JSON value as its text; with ``strings_only`` it
+    takes JSON strings, and anything else is null."""
     text = payload_text(col) if binary else _c(col)
+    if strings_only:  # a text field with another value gets a name that the schema does not know
+        text = F.regexp_replace(text, rf'"({"|".join(sorted(_text_fields(schema)))})"(\s*:\s*[^"n\s])', '"-$1"$2')
     return F.from_json(text, schema)
 
 
+def _text_fields(schema: T.StructType) -> set[str]:
+    inner = [_text_fields(f.dataType) for f in schema.fields if isinstance(f.dataType, T.StructType)]
+    return {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}.union(*inner)
+
+
 def change_key(name: str, envelope: str = "e") -> Column:
     """Key of a change event: from the new image, else from the old one."""
     return F.coalesce(F.col(f"{envelope}.after.{name}"), F.col(f"{envelope}.before.{name}"))

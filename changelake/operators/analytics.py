@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelake.functions.scalars import day_bucket, epoch_to_timestamp, is_json_object, payload_text
+from changelake.functions.scalars import day_bucket, epoch_to_timestamp, is_json_object, parse_payload, payload_text
 from changelake.sources.messages import MESSAGE_ID
 
 STATS_COLUMNS = ["date", "status", "order_count", "total_revenue", "avg_order_value", "unique_customers"]
@@ -81,7 +81,7 @@ def change_counts_by_day(messages: DataFrame) -> DataFrame:
     Counts messages whose value is a JSON object with a non-null ``op``;
     the day is null when ``ts_ms`` is absent."""
     schema = T.StructType([T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType())])
-    parsed = F.from_json(payload_text("value"), schema)
+    parsed = parse_payload("value", schema, strings_only=True)
     return (messages
             .select(*MESSAGE_ID, parsed.alias("p"))
             .filter(F.col("p.op").isNotNull())

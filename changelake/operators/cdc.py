@@ -37,7 +37,7 @@ def decode_envelope(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the parsed envelope ``e`` (before, after, op, ts_ms) under the
     spec's wire schema.  Invalid JSON gives all-null fields; absent or
     mistyped fields are null; unknown fields are ignored."""
-    return messages.withColumn(ENVELOPE, parse_payload("value", spec.envelope_schema()))
+    return messages.withColumn(ENVELOPE, parse_payload("value", spec.envelope_schema(), strings_only=True))
 
 
 def envelope_columns(spec: TableSpec) -> list[Column]:

@@ -49,7 +49,7 @@ def decode_decimal_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Base64 order amounts decoded to exact DECIMAL(10,2)."""
     msgs = messages(spark, folder, topic=ORDERS_TOPIC)
     schema = T.StructType([T.StructField("after", T.StructType([T.StructField("total_amount", T.StringType())]))])
-    p = msgs.select("topic", "partition", "offset", parse_payload("value", schema).alias("p"))
+    p = msgs.select("topic", "partition", "offset", parse_payload("value", schema, strings_only=True).alias("p"))
     texts = (p.select("topic", "partition", "offset", F.col("p.after.total_amount").alias("amount_text"))
              .filter(F.col("amount_text").isNotNull())
              .distinct())

@@ -60,6 +60,10 @@ def as_text(v):
     return v if isinstance(v, str) else json.dumps(v)
 
 
+def string(v):
+    return v if isinstance(v, str) else None
+
+
 def amount_text(v):
     if v is None:
         return None
@@ -169,9 +173,9 @@ def test_envelope_fields(spark, sf001, envelopes):
             continue
         j = parse(m["value"]) or {}
         after = j.get("after") if isinstance(j.get("after"), dict) else {}
-        want[(m["partition"], m["offset"])] = (as_text(j.get("op")), as_int(j.get("ts_ms")),
-                                                as_int(after.get("order_id")), as_text(after.get("status")),
-                                                as_text(after.get("total_amount")))
+        want[(m["partition"], m["offset"])] = (string(j.get("op")), as_int(j.get("ts_ms")),
+                                                as_int(after.get("order_id")), string(after.get("status")),
+                                                string(after.get("total_amount")))
     got = {(r["partition"], r["offset"]): (r["op"], r["ts_ms"], r["after"] and r["after"]["order_id"],
                                            r["after"] and r["after"]["status"],
                                            r["after"] and r["after"]["total_amount"])

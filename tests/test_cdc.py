@@ -239,3 +239,15 @@ def test_differences_with_tied_source_rows(spark):
     source = spark.createDataFrame([(1, "x", 2), (1, "y", 1), (2, "X", 0), (2, "x ", None), (4, None, 1), (5, "x", 1), (5, "y", 1)], schema)
     got = quality.differences(replica, source, "id", ["a", "b"]).collect()
     assert sorted(map(tuple, got)) == [(2, "a"), (3, "missing_in_source"), (5, "missing_in_lake")]
+
+
+def test_only_strings_fill_text_fields(spark):
+    bodies = ["123", "true", '{"a": 1}', '["x"]', "null", '"null"', '"12"', '"say \\"status\\": 5"']  # made up
+    made = lambda v, op='"c"': f'{{"before": null, "after": {{"order_id": 1, "status" : {v}, "shipping_address": "\\"status\\": 1"}}, "op": {op}, "ts_ms": 1}}'.encode()
+    values = [made(b) for b in bodies] + [made('"ok"', "7"), b'{"op": "c", "after": "text"}', b'{"op": 5']
+    msgs = frame(spark, [(None, v, "shopsrc.shop.orders", 0, i, None) for i, v in enumerate(values)])
+    rows = [r.e for r in cdc.decode_envelope(msgs, ORDERS).orderBy("offset").collect()]
+    assert [r.after.status for r in rows[:9]] == [None] * 5 + ["null", "12", 'say "status": 5', "ok"]
+    assert [r.op for r in rows] == ["c"] * 8 + [None, "c", None] and {r.after.shipping_address for r in rows[:9]} == {'"status": 1'}
+    counts = analytics.change_counts_by_day(msgs).collect()
+    assert sum(r.events for r in counts) == 9
