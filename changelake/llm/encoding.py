@@ -26,7 +26,7 @@ BARE_WORDS = rf"{_INK}+"
 _PARTS = r" ?[^\W_]+(?<=[0-9A-Za-z\u00c0-\u024f])(?<!\u0130)(?=[!-/:-@\[-`{-~])| ?[!-&(-/:-@\[-`{-~]+(?=[^\W_])|.+"
 
 #: Characters of distinct chunks in each of a worker's two caches.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 6_000_000
 
 
 class ChunkEncoder:
@@ -41,6 +41,9 @@ class ChunkEncoder:
         self._special = [t.content for t in added.values()]
         self._between = next(((i, t.content) for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)), None)
         self._split, self._parts = re.compile(chunk).findall, re.compile(_PARTS, re.DOTALL).findall
+        if chunk == BARE_WORDS:  # str.split does the same faster, but for the separators
+            search, separators = self._split, re.compile(r"[\x1c-\x1f]").search
+            self._split = lambda text: search(text) if separators(text) else text.split()
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # chunks move back from here when met again; the rest is forgotten
         self._held = 0
