@@ -33,9 +33,9 @@ _SLICE = 1 << 20
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed trigrams over the bytes of the text's lower-cased words; None without a letter."""
-    words = _LETTERS.findall(text.lower()) if text else []
-    if not words:
+    if not text or not any(map(str.isalpha, text)):  # number signs such as ½ are no letters
         return None
+    words = _LETTERS.findall(text.lower())
     data = np.frombuffer(f" {' '.join(words)} ".encode(), np.uint8)
     counts = np.zeros(PLACES, np.int64)
     for i in range(0, len(data) - 2, _SLICE):
@@ -98,8 +98,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         return pd.Series([None if c is None else np.log1p(c).astype(np.float16).tobytes() for c in rows], dtype=object)
 
     known = labelled.select(F.col(key).alias("k"), F.col(lang).alias("lang")).where("k is not null and lang is not null")
+    # The smallest hashes of each language.  A bound that four times as many stay below keeps the rest from being sorted.
+    share = {r.lang: min(1.0, 4 * per_language / r["count"]) for r in known.groupBy("lang").count().collect()}
+    bounds = F.create_map(*[F.lit(v) for name, s in share.items() for v in (name, min(2 ** 63 - 1, int(s * 2 ** 64) - 2 ** 63))])
+    few = known.where(F.xxhash64("k") <= bounds[F.col("lang")]) if share else known
     order = Window.partitionBy("lang").orderBy(F.xxhash64("k"), "k")
-    picked = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("k").distinct()
+    picked = few.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("k").distinct()
     rows = (labelled.select(F.col(key).alias("k"), F.col(lang).alias("lang"), F.col(text).alias("text"))
             .where("lang is not null").join(F.broadcast(picked), "k")  # at most per_language keys a language
             .select("lang", packed_counts.asNondeterministic()("text").alias("v"))  # or the filter would run it on all texts, before the join

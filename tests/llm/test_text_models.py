@@ -138,3 +138,19 @@ def test_token_counts_of_odd_texts(spark):
     rows = [(1, None, None, None), (2, "", None, None), (3, "a b", None, None), (4, "a " * 100_000, None, None), (5, "a b", None, None)]
     found = spark.createDataFrame(rows, DOCS).orderBy("doc_id").select(token_counts.counter(pieces)("text")).collect()
     assert [r[0] for r in found] == [0, 0, 3, 100_001, 3]
+
+
+def test_number_signs_are_no_letters(spark):
+    known = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(5)], "doc_id bigint, text string, lang string")
+    model = language.fit(known)
+    texts = ["½ ²", "① ③", "Ⅷ", "42", "x²"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", language.detector(model)("text")["lang"].alias("lang")).collect()
+    assert {r.text: r.lang for r in found} == dict.fromkeys(texts[:4], "und") | {"x²": "en"}
+
+
+def test_language_sample_is_the_smallest_hashes(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'en', 'xx') AS lang", "concat('word', id) AS text")
+    few = language.fit(docs, per_language=20, centroids=1)
+    order = [r.doc_id for r in docs.where("lang = 'en'").orderBy(F.xxhash64("doc_id")).limit(20).collect()]
+    same = language.fit(docs.where(F.col("doc_id").isin(order) | (F.col("lang") == "xx")), per_language=20, centroids=1)
+    assert few.languages == ["en", "xx"] and np.array_equal(few.centroids, same.centroids)
