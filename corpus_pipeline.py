@@ -15,9 +15,11 @@ from changelake.session import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: without letters, or far from every known language."""
+    """Drop documents whose language can't be told: without letters, or far from every known language.
+
+    If no document names its language, there is nothing to compare with, and all stay."""
     model = language.fit(docs)
-    return docs.where(~language.detector(model)("text")["rejected"])
+    return docs.where(~language.detector(model)("text")["rejected"]) if model.languages else docs
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
