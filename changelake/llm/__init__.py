@@ -2,6 +2,7 @@
 
 Each module holds one operator: language identification, a token store,
 benchmark decontamination, quality scoring, language-model scoring, token
-counts, chat formatting, sequence packing, document fingerprints and
-near-duplicate detection.  ``queries`` applies them to the corpus tables.
+counts, chat formatting, sequence packing, document fingerprints,
+near-duplicate detection, shared conversation prefixes, periodic runs and
+passages that documents share.  ``queries`` applies them to the corpus tables.
 """
