@@ -211,9 +211,10 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Groups of messages with equal topic, partition, key and value bytes
-    delivered under two or more offsets.  Tombstones are not considered."""
+    delivered under two or more offsets.  Tombstones are not considered.
+    Values are compared by digest, so that no payload is shuffled."""
     return (messages.filter(F.col("value").isNotNull())
-            .groupBy("topic", "partition", "key", "value")
+            .groupBy("topic", "partition", "key", F.sha2("value", 256).alias("digest"))
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count_distinct("offset").alias("copies"))
             .filter(F.col("copies") >= 2)
