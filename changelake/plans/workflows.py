@@ -10,11 +10,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.maintenance import tables as maint
-from changelake.operators import analytics
+from changelake.operators import analytics, monitoring
 from changelake.plans import pipelines, queries
-from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, messages, table_path
+from changelake.plans.tables import FLAT_ORDERS_TOPIC, ORDERS_TOPIC, load, messages, table_path
 from changelake.session import fresh_dir, use_utc, utc_job
 from changelake.sources.messages import stream_files
 from changelake.spec import topic_for
@@ -183,3 +184,12 @@ def stream_consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     commits = stream_files(spark, table_path(folder, "offset_commits"), lag.COMMITS)
     lag.stream_consumer_lag(spark, commits, lambda: queries.latest_offsets(spark, folder), name, f"{work}/checkpoint", f"{work}/tables", at=LAG_CLOCK)
     return spark.table(name).select(*lag.LAG_COLUMNS)
+
+
+@utc_job
+def open_delivery_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that a consumer failed to deliver in the last 30 days.  Errors that name no record are set aside in a folder."""
+    recent = monitoring.apply_retention(load(spark, folder, "error_events").distinct(), LAG_CLOCK)
+    errors = monitoring.named_errors(recent)
+    errors.filter(F.concat(*[F.col(c).cast("string") for c in monitoring.SOURCE]).isNull()).write.parquet(f"{fresh_dir(spark, 'unnamed-errors')}/errors")
+    return monitoring.undelivered_records(errors, messages(spark, folder))

@@ -222,3 +222,27 @@ def test_snapshot_events_keep_every_row(spark, sf001):
     assert ev.count() == orders.count()
     assert ev.filter("before is not null or op != 'r' or ts_ms != 1793491200000").count() == 0
     assert rows_of(ev.select("after.*").collect()) == rows_of(orders.select(*COLUMNS).collect())
+
+
+def test_open_delivery_errors(spark, sf001):
+    from changelake.plans import workflows
+
+    failed = defaultdict(list)
+    for m in distinct_messages(sf001, "error_events"):
+        headers = {h["key"].removeprefix("__connect.errors."): h["value"] for h in m["headers"] or []}
+        place = [headers.get(k) for k in ("topic", "partition", "offset")]
+        stamp = m["timestamp"].replace(tzinfo=None)
+        if None in place or not place[1].isdigit() or not place[2].isdigit() or stamp < CLOCK - dt.timedelta(days=30):
+            continue
+        reason = headers.get("exception.class.name")
+        failed[place[0].decode(), int(place[1]), int(place[2])].append((stamp, m["partition"], m["offset"], m["key"], reason and reason.decode()))
+    good = defaultdict(int)
+    for m in distinct_messages(sf001, "change_events"):
+        if m["key"] is not None and (m["topic"], m["partition"], m["offset"]) not in failed:
+            good[m["topic"], m["partition"], m["key"]] = max(m["offset"], good[m["topic"], m["partition"], m["key"]])
+    want = []
+    for (topic, part, offset), found in failed.items():
+        found.sort(key=lambda f: f[:3])
+        key, reason = found[-1][3:]
+        want.append((topic, part, offset, len(found), found[0][0], found[-1][0], reason, key is not None and good.get((topic, part, key), -1) > offset))
+    assert rows_of(workflows.open_delivery_errors(spark, sf001).collect()) == rows_of(want) and want
