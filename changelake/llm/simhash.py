@@ -109,7 +109,8 @@ def _links(nodes: DataFrame, distance: int, block: int) -> DataFrame:
     blocks = F.ceil(F.col("count") / block).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    groups = keyed.join(shared, "key").select("key", F.explode(cells).alias("cell"), "bits", "node")
+    # Measured sizes don't count the rows that explode adds, so without the hint all keys may be broadcast.
+    groups = keyed.join(shared.hint("merge"), "key").select("key", F.explode(cells).alias("cell"), "bits", "node")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links(cell: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:

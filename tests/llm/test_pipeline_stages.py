@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from changelake.llm import simhash
 
 WORDS = {"en": "the a of and river house walks slowly through old green water with many stones under bright morning light".split(),
          "de": "der die und fluss haus geht langsam durch altes wasser mit vielen steinen unter hellem morgen licht über".split()}
@@ -41,6 +42,20 @@ def test_near_duplicate_stage_keeps_the_smallest_id(spark):
     assert kept(corpus_pipeline.without_near_duplicates, spark, []) == []
 
 
+def test_near_duplicate_stage_broadcasts_no_candidates(spark, monkeypatch):
+    plans, components = [], simhash.components
+
+    def observed(links):
+        links.collect()
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(simhash, "components", observed)
+    texts = [f"{prose('en', 2000, i)} {end}" for end in ("here", "there") for i in range(40)]
+    assert kept(corpus_pipeline.without_near_duplicates, spark, [(i, t, None) for i, t in enumerate(texts)]) == list(range(40))
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 @pytest.fixture
 def benchmark(spark):
     from changelake.session import fresh_dir
