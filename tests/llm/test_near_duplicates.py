@@ -53,6 +53,13 @@ def test_groups_match_all_pairs(spark):
     assert {i: found.get(i, i) for i in bits} == groups(bits, 3)
 
 
+def test_candidate_keys_are_not_broadcast(spark):
+    nodes = spark.range(3000).select(F.xxhash64("id").alias("bits"), F.col("id").alias("node"))
+    links = simhash._links(nodes.groupBy("bits").agg(F.min("node").alias("node")), 3, block=100)
+    assert links.collect() == []
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     long = "one two three four five six seven eight nine ten " * 3000
     rows = [(5, "A quick test of copies", "x", 1), (3, "a QUICK\ttest of  copies", None, 2), (9, None, None, None),
