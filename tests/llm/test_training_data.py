@@ -32,6 +32,29 @@ def test_chunks_encode_like_whole_texts(name, chunk):
         assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+@pytest.mark.parametrize("name, chunk", [("byte_bpe_50k.json", encoding.LEADING_SPACE), ("word_bpe_49k.json", encoding.BARE_WORDS)])
+def test_words_go_straight_to_the_model(name, chunk, monkeypatch):
+    from tokenizers import Tokenizer
+
+    plain, encoder, sent = Tokenizer.from_str(tokenizer(name)), encoding.ChunkEncoder(tokenizer(name), chunk), []
+    whole = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or whole(texts))
+    rng, letters = random.Random(0), [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA)]
+    for _ in range(300):
+        text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(20)) + ", end."
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+    assert all(set(part) & {",", ".", "\u0130"} for part in sent)
+
+
+def test_tokenizers_that_cut_words():
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    cuts = Tokenizer(models.BPE({"a": 0, "B": 1, "aB": 2}, [("a", "B")]))
+    cuts.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split(Regex("[A-Z]"), "isolated")])
+    assert encoding.spelling(cuts) is None
+    assert encoding.ChunkEncoder(cuts.to_str(), encoding.BARE_WORDS).encode("aB a") == np.array([0, 1, 0], "<u4").tobytes()
+
+
 def test_token_store_reads_back_chosen_documents(spark):
     rows = [(9, "nine words", None, 1), (-4, None, None, 1), (7, "", "x", None), (7, "seven again", None, None), (None, "no id", None, None),
             (12, "long " * 40_000, None, None)]
